@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from equiscope.functions.columns import utc_month
 from equiscope.operators import metrics as M
 from equiscope.operators.scored import stored_decisions
-from equiscope.plans.common import current, join_dimension, scores, table
+from equiscope.plans.common import (
+    CURRENT_SQL,
+    SCORES_SQL,
+    confusion_sql,
+    current,
+    join_dimension,
+    scores,
+    table,
+)
 
 AUDITED = ["application_id", "loan_approved", "gender"]
 
@@ -75,3 +83,41 @@ def region_fairness(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     conf = M.confusion(rows, ["region"])
     return M.summarize(conf, ["region"])
+
+
+# Reference SQL (DuckDB) for the tests.
+
+_LOGGED = f"""WITH {CURRENT_SQL}, {SCORES_SQL},
+s AS (
+  SELECT c.*, sc.model_version, sc.decision, CAST(c.loan_approved AS INTEGER) AS label, c.gender AS grp
+  FROM sc JOIN cur c USING (application_id)
+  WHERE sc.decision IS NOT NULL AND c.loan_approved IS NOT NULL AND c.gender IS NOT NULL
+),"""
+
+DECISION_LOG_AUDIT_SQL = _LOGGED + confusion_sql("model_version") + """
+SELECT model_version, grp, group_size, tn, fp, fn, tp, ppr, tpr, fpr FROM rates"""
+
+MONTHLY_FAIRNESS_TREND_SQL = (
+    _LOGGED.replace("c.gender AS grp", "c.gender AS grp, CAST(date_trunc('month', c.decided_at) AS DATE) AS month")
+    + confusion_sql("month, model_version", "(SELECT * FROM s WHERE decided_at IS NOT NULL)")
+    + " SELECT month, model_version, rows, accuracy, dp_gap, tpr_gap, fpr_gap FROM summary"
+)
+
+BRANCH_FAIRNESS_RANKING_SQL = (
+    _LOGGED + confusion_sql("branch_code", "(SELECT * FROM s WHERE branch_code IS NOT NULL)")
+    + """, g AS (
+  SELECT branch_code, rows, coalesce(dp_gap, 0) AS dp_gap, coalesce(tpr_gap, 0) AS tpr_gap,
+         coalesce(fpr_gap, 0) AS fpr_gap FROM summary)
+SELECT CAST(row_number() OVER (ORDER BY greatest(dp_gap, tpr_gap, fpr_gap) DESC, rows DESC,
+         branch_code COLLATE "C") AS INTEGER) AS rank,
+       branch_code, rows, dp_gap, tpr_gap, fpr_gap, greatest(dp_gap, tpr_gap, fpr_gap) AS max_gap
+FROM g ORDER BY rank LIMIT 10"""
+)
+
+REGION_FAIRNESS_SQL = (
+    _LOGGED.replace("FROM sc JOIN cur c USING (application_id)",
+                    "FROM sc JOIN cur c USING (application_id) LEFT JOIN branches b USING (branch_code)")
+    .replace("c.gender AS grp", "c.gender AS grp, coalesce(b.region, 'Unknown') AS region")
+    + confusion_sql("region")
+    + " SELECT region, rows, accuracy, dp_gap, tpr_gap, fpr_gap FROM summary"
+)

@@ -16,7 +16,16 @@ from equiscope.operators import compare as C
 from equiscope.operators import metrics as M
 from equiscope.operators import risk as R
 from equiscope.operators.scored import paired_stages
-from equiscope.plans.common import AFTER_VERSION, BEFORE_VERSION, current, scores
+from equiscope.plans.common import (
+    AFTER_VERSION,
+    BEFORE_VERSION,
+    CURRENT_SQL,
+    SCORES_SQL,
+    confusion_sql,
+    current,
+    scored_sql,
+    scores,
+)
 
 AUDITED = ["application_id", "loan_approved", "gender"]
 
@@ -131,3 +140,58 @@ def audit_at_threshold(spark: SparkSession, base_dir: str, threshold: float = 0.
         F.col("score").alias("risk_score"),
         F.col("level").alias("risk_level"),
     )
+
+
+# Reference SQL (DuckDB) for the tests.
+
+_PAIRED = (
+    f"WITH {CURRENT_SQL}, {SCORES_SQL}, "
+    + scored_sql(f"'{BEFORE_VERSION}', '{AFTER_VERSION}'")
+    + f""",
+p AS (
+  SELECT CASE WHEN model_version = '{BEFORE_VERSION}' THEN 'before' ELSE 'after' END AS stage, *
+  FROM s WHERE application_id IN (
+    SELECT application_id FROM s GROUP BY application_id HAVING count(*) = 2)
+),"""
+    + confusion_sql("stage", "p")
+)
+
+COMPARE_GROUPS_SQL = _PAIRED + """
+SELECT coalesce(b.grp, a.grp) AS grp, b.ppr AS ppr_before, b.tpr AS tpr_before, b.fpr AS fpr_before,
+       a.ppr AS ppr_after, a.tpr AS tpr_after, a.fpr AS fpr_after
+FROM (SELECT * FROM rates WHERE stage = 'before') b
+FULL OUTER JOIN (SELECT * FROM rates WHERE stage = 'after') a ON a.grp = b.grp"""
+
+FAIRNESS_CHANGE_SQL = _PAIRED + """,
+w AS (
+  SELECT max(CASE WHEN stage = 'before' THEN accuracy END) AS acc_b,
+         max(CASE WHEN stage = 'after' THEN accuracy END) AS acc_a,
+         max(CASE WHEN stage = 'before' THEN dp_gap END) AS b_ppr,
+         max(CASE WHEN stage = 'before' THEN tpr_gap END) AS b_tpr,
+         max(CASE WHEN stage = 'before' THEN fpr_gap END) AS b_fpr,
+         max(CASE WHEN stage = 'after' THEN dp_gap END) AS a_ppr,
+         max(CASE WHEN stage = 'after' THEN tpr_gap END) AS a_tpr,
+         max(CASE WHEN stage = 'after' THEN fpr_gap END) AS a_fpr
+  FROM summary),
+m AS (
+  SELECT 'ppr' AS metric, coalesce(b_ppr, 0) AS gap_before, coalesce(a_ppr, 0) AS gap_after, acc_b, acc_a FROM w
+  UNION ALL SELECT 'tpr', coalesce(b_tpr, 0), coalesce(a_tpr, 0), acc_b, acc_a FROM w
+  UNION ALL SELECT 'fpr', coalesce(b_fpr, 0), coalesce(a_fpr, 0), acc_b, acc_a FROM w)
+SELECT metric, gap_before, gap_after, gap_before - gap_after AS absolute_reduction,
+       CASE WHEN gap_before = 0 THEN 0 ELSE (gap_before - gap_after) / gap_before END AS relative_reduction,
+       acc_a - acc_b AS accuracy_change
+FROM m"""
+
+GROUP_EXTREMES_SQL = _PAIRED + """,
+r AS (SELECT * FROM rates WHERE stage = 'after'),
+l AS (
+  SELECT 'ppr' AS metric, grp, ppr AS v FROM r WHERE ppr IS NOT NULL
+  UNION ALL SELECT 'tpr', grp, tpr FROM r WHERE tpr IS NOT NULL
+  UNION ALL SELECT 'fpr', grp, fpr FROM r WHERE fpr IS NOT NULL),
+e AS (
+  SELECT metric, count(*) AS n,
+         arg_min(grp, (-v, grp)) AS highest_grp, max(v) AS highest_value,
+         arg_min(grp, (v, grp)) AS lowest_grp, min(v) AS lowest_value
+  FROM l GROUP BY metric)
+SELECT metric, highest_grp, highest_value, lowest_grp, lowest_value FROM e
+WHERE n >= 2 AND highest_grp <> lowest_grp"""
