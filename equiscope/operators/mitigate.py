@@ -37,7 +37,7 @@ def _bucket(h: Column, bits: int = BUCKET_BITS) -> Column:
     return F.shiftright(h, 64 - bits).cast("int")
 
 
-def test_quotas(label_counts: dict, test_size: float) -> dict:
+def holdout_quotas(label_counts: dict, test_size: float) -> dict:
     """Test rows per label: ``ceil(test_size * N)`` in total, each label the
     floor or ceiling of its share, remainders by largest remainder (ties to
     the smaller label)."""
@@ -55,8 +55,13 @@ def test_quotas(label_counts: dict, test_size: float) -> dict:
     return quota
 
 
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
 def stratified_split(
-    df: DataFrame, key: str, label: str = "label", test_size: float = 0.30, seed: int = 42,
+    df: DataFrame, key: str | Sequence[str], label: str = "label", test_size: float = 0.30,
+    seed: int = 42,
 ) -> DataFrame:
     """Add ``side`` (``train``/``test``) with exact per-label test counts.
 
@@ -64,11 +69,12 @@ def stratified_split(
     projection that assigns whole buckets, plus a bounded ranking of the
     rows of the one boundary bucket per label.
     """
-    h = seeded_hash(seed, key)
+    keys = _keys(key)
+    h = seeded_hash(seed, *keys)
     tagged = df.withColumn("_h", h).withColumn("_b", _bucket(F.col("_h")))
     counts = tagged.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
     per_label = {r[label]: r["n"] for r in counts.groupBy(label).agg(F.sum("_n").alias("n")).collect()}
-    quotas = test_quotas(per_label, test_size)
+    quotas = holdout_quotas(per_label, test_size)
     qmap = F.create_map(*[x for k, q in quotas.items() for x in (F.lit(k), F.lit(q))])
     w = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = counts.withColumn("_cum", F.sum("_n").over(w)).withColumn("_q", qmap[F.col(label)])
@@ -88,7 +94,7 @@ def stratified_split(
         "side", F.when(F.col("_b") < F.col("_cut"), F.lit("test")).otherwise(F.lit("train"))
     )
     edge = marked.filter(F.col("_b") == F.col("_cut"))
-    rank = F.row_number().over(Window.partitionBy(label).orderBy("_h", key))
+    rank = F.row_number().over(Window.partitionBy(label).orderBy("_h", *keys))
     edge = edge.withColumn(
         "side", F.when(rank <= F.col("_need"), F.lit("test")).otherwise(F.lit("train"))
     )
@@ -127,7 +133,7 @@ def reweight(df: DataFrame, grp: str = "grp", label: str = "label") -> DataFrame
 
 
 def resample(
-    df: DataFrame, key: str, grp: str = "grp", label: str = "label", seed: int = 42,
+    df: DataFrame, key: str | Sequence[str], grp: str = "grp", label: str = "label", seed: int = 42,
 ) -> DataFrame:
     """Draw ``m = max(n_c)`` rows with replacement from every cell, the
     largest too: ``K * m`` rows, each with its ``draw`` number 0..m-1.
@@ -137,12 +143,13 @@ def resample(
     two-level bucket ranking; draws are generated in chunks spread over
     tasks and matched to rows by an equi-join on (group, label, rank).
     """
-    h = seeded_hash(seed, key)
+    keys = _keys(key)
+    h = seeded_hash(seed, *keys)
     tagged = df.withColumn("_h", h).withColumn("_b", _bucket(F.col("_h")))
     bucket_counts = tagged.groupBy(grp, label, "_b").agg(F.count(F.lit(1)).alias("_bn"))
     cell_w = Window.partitionBy(grp, label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = bucket_counts.withColumn("_off", F.coalesce(F.sum("_bn").over(cell_w), F.lit(0)))
-    within = Window.partitionBy(grp, label, "_b").orderBy("_h", key)
+    within = Window.partitionBy(grp, label, "_b").orderBy("_h", *keys)
     ranked = (
         tagged.join(offsets.select(grp, label, "_b", "_off"), [grp, label, "_b"])
         .withColumn("_rank", F.col("_off") + F.row_number().over(within) - 1)

@@ -82,8 +82,8 @@ def test_split_sizes_exact_and_stable(spark, sf_dir):
 
 
 def test_quotas_use_exact_fractions():
-    assert MI.test_quotas({0: 5, 1: 5}, 0.3) == {0: 2, 1: 1} or MI.test_quotas({0: 5, 1: 5}, 0.3) == {0: 1, 1: 2}
-    assert sum(MI.test_quotas({0: 7, 1: 3}, 0.3).values()) == 3
+    assert MI.holdout_quotas({0: 5, 1: 5}, 0.3) == {0: 2, 1: 1} or MI.holdout_quotas({0: 5, 1: 5}, 0.3) == {0: 1, 1: 2}
+    assert sum(MI.holdout_quotas({0: 7, 1: 3}, 0.3).values()) == 3
 
 
 def test_reweight_equalizes_cells(spark, sf_dir):
