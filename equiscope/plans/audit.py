@@ -49,6 +49,10 @@ from equiscope.plans.common import current, hiring
 from equiscope.sources.bundle import save_bundle
 from equiscope.sources.versioned import read_latest, write_version
 
+# Convergence tolerance of the audit's fits: audits use decisions and
+# probabilities, which settle long before the last coefficient digits.
+AUDIT_TOLERANCE = 1e-9
+
 # Key columns of each source table.
 SOURCE_KEYS = {"loan_applications": ["application_id"], "hiring_decisions": ["candidate_id", "requisition_id"]}
 
@@ -167,15 +171,15 @@ def run_audit(spark: SparkSession, base_dir: str, spec: AuditSpec, out_root: str
     test = split.filter(F.col("side") == "test").drop("side")
 
     stats = FE.fit_statistics(train, prep.numeric, prep.categorical)
-    baseline = MO.train_logistic(train, stats, tag="b")
+    baseline = MO.train_logistic(train, stats, tag="b", tol=AUDIT_TOLERANCE)
     if spec.mitigation == "reweighting":
-        mitigated = MO.train_logistic(MI.reweight(train), stats, weight="weight", tag="m")
+        mitigated = MO.train_logistic(MI.reweight(train), stats, weight="weight", tag="m", tol=AUDIT_TOLERANCE)
     else:
         drawn = MI.resample(train, prep.keys, seed=int(spec.random_state))
         drawn_path = write_version(drawn, join_path(out, "resampled"))
         drawn = spark.read.parquet(drawn_path)
         mitigated = MO.train_logistic(
-            drawn, FE.fit_statistics(drawn, prep.numeric, prep.categorical), tag="m"
+            drawn, FE.fit_statistics(drawn, prep.numeric, prep.categorical), tag="m", tol=AUDIT_TOLERANCE
         )
 
     both = mitigated.pipeline.transform(baseline.pipeline.transform(test))
