@@ -51,7 +51,7 @@ from equiscope.sources.versioned import read_latest, write_version
 
 # Convergence tolerance of the audit's fits: audits use decisions and
 # probabilities, which settle long before the last coefficient digits.
-AUDIT_TOLERANCE = 1e-9
+AUDIT_TOLERANCE = 1e-6
 
 # Key columns of each source table.
 SOURCE_KEYS = {"loan_applications": ["application_id"], "hiring_decisions": ["candidate_id", "requisition_id"]}
