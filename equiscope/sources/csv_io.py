@@ -1,6 +1,6 @@
 """Lossless CSV export and import of decision tables.
 
-RFC 4180 quoting (every field quoted, quotes doubled), NULL written as an
+RFC 4180 quoting (fields quoted when needed, quotes doubled), NULL written as an
 unquoted empty field and an empty string as ``""``, NaN as ``NaN``,
 timestamps as ISO-8601 with microseconds and offset, no trimming of
 spaces, and multi-line reading so text with newlines, tabs, commas and
@@ -11,14 +11,19 @@ inferred one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+# A quoted empty field is read as this token and turned back into an empty
+# string, so it stays apart from NULL (an unquoted empty field).
+EMPTY_TOKEN = "\u0000\u0001empty\u0001\u0000"
 DATE_FORMAT = "yyyy-MM-dd"
 
 WRITE_OPTIONS = {
     "header": "true",
-    "quoteAll": "true",
+    "quoteAll": "false",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
@@ -37,7 +42,7 @@ READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_TOKEN,
     "nanValue": "NaN",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -56,4 +61,12 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV with a declared schema; malformed rows fail the job."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    raw = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == EMPTY_TOKEN, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )

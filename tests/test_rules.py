@@ -66,7 +66,7 @@ def test_warning_order_and_null_skips(spark):
 def test_recommendations_distinct_and_capped(spark):
     a = R.risk_columns(_assess(spark, a_ppr=0.3, accuracy_before=0.9, accuracy_after=0.7,
                                group_imbalanced=True, target_imbalanced=True)).withColumn(
-        "merged_values", F.array(F.lit("a"), F.lit("b"))))
+        "merged_values", F.array(F.lit("a"), F.lit("b")))
     a = a.withColumn("top_raw_feature", F.lit("income"))
     codes = [x["code"] for x in R.recommendations(a).orderBy("seq").collect()]
     assert codes == ["CHECK_MERGED_CLASSES", "MORE_DATA", "TRACK_ERROR_RATES", "HUMAN_REVIEW", "RETUNE"]
