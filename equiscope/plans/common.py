@@ -59,7 +59,7 @@ def join_dimension(
     return facts.join(side, on, how)
 
 
-# Reference SQL (DuckDB dialect) used by the tests to check the jobs. Each
+# Expected-result SQL (DuckDB dialect) used by the tests to check the jobs. Each
 # job module composes its own statement from these shared steps.
 
 CURRENT_SQL = """

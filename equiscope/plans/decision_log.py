@@ -85,7 +85,7 @@ def region_fairness(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.summarize(conf, ["region"])
 
 
-# Reference SQL (DuckDB) for the tests.
+# Expected-result SQL (DuckDB) for the tests.
 
 _LOGGED = f"""WITH {CURRENT_SQL}, {SCORES_SQL},
 s AS (

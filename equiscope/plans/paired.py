@@ -142,7 +142,7 @@ def audit_at_threshold(spark: SparkSession, base_dir: str, threshold: float = 0.
     )
 
 
-# Reference SQL (DuckDB) for the tests.
+# Expected-result SQL (DuckDB) for the tests.
 
 _PAIRED = (
     f"WITH {CURRENT_SQL}, {SCORES_SQL}, "

@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a reference result, order-free."""
+"""Comparison of a Spark result with an expected result, order-free."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference solver for the L2 logistic regression objective (tests only).
+"""Check solver for the L2 logistic regression objective (tests only).
 
 Minimizes ``0.5 * |w|^2 + C * sum_i s_i * log(1 + exp(-y_i (w.x_i + b)))``
 with ``y`` in {-1, +1} and an unpenalized intercept ``b``, by Newton's

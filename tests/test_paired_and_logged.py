@@ -1,4 +1,4 @@
-"""Before/after comparisons and logged-decision audits against reference SQL."""
+"""Before/after comparisons and logged-decision audits against expected-result SQL."""
 
 from __future__ import annotations
 
@@ -19,5 +19,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, duck, sf_dir, job, sql):
+def test_matches_expected_sql(spark, duck, sf_dir, job, sql):
     assert_same_rows(job(spark, sf_dir).toPandas(), duck.execute(sql).df())

@@ -1,4 +1,4 @@
-"""Feature preparation and model fits against NumPy and DuckDB references."""
+"""Feature preparation and model fits against NumPy and DuckDB results."""
 
 from __future__ import annotations
 
