@@ -15,6 +15,7 @@ from equiscope.functions.columns import intersectional_key, normalize_group as g
 from equiscope.functions.workspace import job_dir
 from equiscope.operators import prepare as P
 from equiscope.operators import profile as Q
+from equiscope.plans.common import CURRENT_SQL as _CUR
 from equiscope.plans.common import audit_spec, current, hiring, table
 from equiscope.sources.tables import LOAN_APPLICATIONS
 from equiscope.sources.versioned import read_latest, write_version
@@ -202,3 +203,81 @@ def hiring_department_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.min("count").over(dept) / F.max("count").over(dept)).alias("group_ratio"),
     )
 
+
+
+# Expected-result SQL (DuckDB) for the tests.
+
+_R = f"WITH {_CUR}, r AS (SELECT * FROM cur WHERE loan_approved IS NOT NULL AND gender IS NOT NULL)"
+
+GROUP_DISTRIBUTION_SQL = _R + """
+SELECT gender AS grp, CAST(count(*) AS BIGINT) AS count,
+       count(*) / sum(count(*)) OVER () AS share, avg(CAST(loan_approved AS DOUBLE)) AS positive_rate
+FROM r GROUP BY gender"""
+
+TARGET_DISTRIBUTION_SQL = _R + """
+SELECT CAST(loan_approved AS VARCHAR) AS label, CAST(count(*) AS BIGINT) AS count,
+       count(*) / sum(count(*)) OVER () AS share
+FROM r GROUP BY loan_approved"""
+
+IMBALANCE_DETECTION_SQL = _R + """,
+g AS (SELECT gender, count(*) AS n FROM r GROUP BY gender),
+t AS (SELECT loan_approved, count(*) AS n FROM r GROUP BY loan_approved),
+s AS (SELECT (SELECT count(*) FROM r) AS rows,
+             (SELECT min(n) FROM g) AS gmin, (SELECT max(n) FROM g) AS gmax,
+             (SELECT min(n) FROM t) AS tmin, (SELECT max(n) FROM t) AS tmax)
+SELECT CAST(rows AS BIGINT) AS row_count, 10 AS feature_count,
+       CAST(gmin AS DOUBLE) / gmax AS group_ratio, CAST(tmin AS DOUBLE) / tmax AS target_ratio,
+       (CAST(gmin AS DOUBLE) / gmax < 0.6 OR CAST(gmin AS DOUBLE) / rows < 0.2) AS group_imbalanced,
+       (CAST(tmin AS DOUBLE) / tmax < 0.5 OR CAST(tmin AS DOUBLE) / rows < 0.3) AS target_imbalanced
+FROM s"""
+
+QUICK_PROFILE_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS row_count, 26 AS column_count, 25 AS candidate_features,
+       CAST(count(DISTINCT loan_approved) AS BIGINT) AS target_values,
+       CAST(count(DISTINCT gender) AS BIGINT) AS group_count,
+       CAST(count(DISTINCT 'gender=' || coalesce(gender, 'Unknown') || ' | age_group='
+                  || coalesce(age_group, 'Unknown')) AS BIGINT) AS intersectional_group_count
+FROM loan_applications"""
+
+CATEGORICAL_PROFILE_SQL = _R + """,
+l AS (
+  SELECT 'education_level' AS feature, education_level AS value FROM r
+  UNION ALL SELECT 'purpose', purpose FROM r
+  UNION ALL SELECT 'channel', channel FROM r
+  UNION ALL SELECT 'product', product FROM r),
+c AS (SELECT feature, value, CAST(count(*) AS BIGINT) AS count FROM l WHERE value IS NOT NULL
+      GROUP BY feature, value),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY feature ORDER BY count DESC, value COLLATE "C")
+             AS INTEGER) AS rank FROM c)
+SELECT feature, rank, value, count FROM k WHERE rank <= 12"""
+
+NUMERIC_PROFILE_SQL = _R + """,
+l AS (
+  SELECT 'age' AS feature, 'int' AS dtype, CAST(age AS DOUBLE) AS v FROM r
+  UNION ALL SELECT 'income', 'double', income FROM r
+  UNION ALL SELECT 'credit_score', 'double', credit_score FROM r
+  UNION ALL SELECT 'employment_years', 'double', employment_years FROM r
+  UNION ALL SELECT 'loan_amount', 'double', loan_amount FROM r
+  UNION ALL SELECT 'term_months', 'int', CAST(term_months AS DOUBLE) FROM r)
+SELECT feature, dtype, coalesce(median(v), 0) AS "default", coalesce(min(v), 0) AS min,
+       coalesce(max(v), 1) AS max
+FROM (SELECT feature, dtype, CASE WHEN isnan(v) THEN NULL ELSE v END AS v FROM l)
+GROUP BY feature, dtype"""
+
+HIRING_DEPARTMENT_OUTCOMES_SQL = """
+WITH h AS (SELECT DISTINCT ON (candidate_id, requisition_id) * FROM hiring_decisions),
+c AS (SELECT department, gender, CAST(count(*) AS BIGINT) AS count, avg(CAST(hired AS DOUBLE)) AS hired_rate
+      FROM h WHERE gender IS NOT NULL GROUP BY department, gender)
+SELECT department, gender, count, count / sum(count) OVER (PARTITION BY department) AS share, hired_rate,
+       CAST(min(count) OVER (PARTITION BY department) AS DOUBLE) / max(count) OVER (PARTITION BY department)
+         AS group_ratio
+FROM c"""
+
+NORMALIZE_GROUP_SQL = f"""WITH {_CUR}
+SELECT application_id, coalesce(gender, 'Unknown') AS grp_gender,
+       coalesce(CAST(disability AS VARCHAR), 'Unknown') AS grp_disability FROM cur"""
+
+INTERSECTIONAL_GROUP_SQL = f"""WITH {_CUR}
+SELECT application_id, 'age_group=' || coalesce(age_group, 'Unknown') || ' | ethnicity='
+       || coalesce(ethnicity, 'Unknown') || ' | disability=' || coalesce(CAST(disability AS VARCHAR), 'Unknown')
+       AS grp FROM cur"""

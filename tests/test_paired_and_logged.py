@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from equiscope.plans import decision_log, paired
+from equiscope.plans import decision_log, loans, paired
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -21,3 +21,21 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_expected_sql(spark, duck, sf_dir, job, sql):
     assert_same_rows(job(spark, sf_dir).toPandas(), duck.execute(sql).df())
+
+
+LOAN_CASES = [
+    (loans.group_distribution, loans.GROUP_DISTRIBUTION_SQL),
+    (loans.target_distribution, loans.TARGET_DISTRIBUTION_SQL),
+    (loans.imbalance_detection, loans.IMBALANCE_DETECTION_SQL),
+    (loans.quick_profile, loans.QUICK_PROFILE_SQL),
+    (loans.categorical_profile, loans.CATEGORICAL_PROFILE_SQL),
+    (loans.numeric_profile, loans.NUMERIC_PROFILE_SQL),
+    (loans.hiring_department_outcomes, loans.HIRING_DEPARTMENT_OUTCOMES_SQL),
+    (loans.normalize_group, loans.NORMALIZE_GROUP_SQL),
+    (loans.intersectional_group, loans.INTERSECTIONAL_GROUP_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", LOAN_CASES, ids=[c[0].__name__ for c in LOAN_CASES])
+def test_profiles_match_expected_sql(spark, duck, sf_dir, job, sql):
+    assert_same_rows(job(spark, sf_dir).toPandas(), duck.execute(sql).df())
