@@ -207,7 +207,7 @@ def hiring_department_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Expected-result SQL (DuckDB) for the tests.
 
-_R = f"WITH {_CUR}, r AS (SELECT * FROM cur WHERE loan_approved IS NOT NULL AND gender IS NOT NULL)"
+LOANS_ROWS_SQL = _R = f"WITH {_CUR}, r AS (SELECT * FROM cur WHERE loan_approved IS NOT NULL AND gender IS NOT NULL)"
 
 GROUP_DISTRIBUTION_SQL = _R + """
 SELECT gender AS grp, CAST(count(*) AS BIGINT) AS count,
@@ -281,3 +281,22 @@ INTERSECTIONAL_GROUP_SQL = f"""WITH {_CUR}
 SELECT application_id, 'age_group=' || coalesce(age_group, 'Unknown') || ' | ethnicity='
        || coalesce(ethnicity, 'Unknown') || ' | disability=' || coalesce(CAST(disability AS VARCHAR), 'Unknown')
        AS grp FROM cur"""
+
+DROP_INCOMPLETE_SQL = _R + " SELECT * FROM r"
+
+CURRENT_APPLICATIONS_SQL = f"WITH {_CUR} SELECT * FROM cur"
+
+PREVIEW_ROWS_SQL = f"WITH {_CUR} SELECT * FROM cur ORDER BY application_id LIMIT 12"
+
+APPLY_TARGET_MAPPING_SQL = f"""WITH {_CUR}
+SELECT application_id, CAST(loan_approved AS INTEGER) AS label FROM cur WHERE loan_approved IS NOT NULL"""
+
+BINARIZE_TARGET_SQL = f"""WITH {_CUR}
+SELECT application_id, application_status,
+       CASE WHEN application_status = 'approved' THEN 'approved' ELSE 'Other' END AS audit_target,
+       CASE WHEN application_status = 'approved' THEN 1 ELSE 0 END AS label
+FROM cur WHERE application_status IS NOT NULL"""
+
+OUTCOME_VALUES_SQL = f"""WITH {_CUR}
+SELECT value, CAST(row_number() OVER (ORDER BY value COLLATE "C") AS INTEGER) AS position
+FROM (SELECT DISTINCT application_status AS value FROM cur WHERE application_status IS NOT NULL)"""

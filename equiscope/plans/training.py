@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from equiscope.operators import features as FE
 from equiscope.operators import mitigate as MI
 from equiscope.operators import model as MO
+from equiscope.plans.loans import LOANS_ROWS_SQL as LOANS_R_SQL
 from equiscope.plans.loans import CATEGORICAL_FEATURES, NUMERIC_FEATURES, audited_rows
 
 KEY = "application_id"
@@ -159,3 +160,52 @@ def resample(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
 
 
 
+
+
+# Expected-result SQL (DuckDB) for the tests.
+
+def _filled(c: str) -> str:
+    x = f"CAST({c} AS DOUBLE)"
+    return f"coalesce(CASE WHEN isnan({x}) THEN NULL ELSE {x} END, (SELECT m_{c} FROM med))"
+
+
+_MED = (
+    LOANS_R_SQL
+    + ", med AS (SELECT "
+    + ", ".join(
+        f"coalesce(median(CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END), 0) AS m_{c}"
+        for c in NUMERIC_FEATURES
+    )
+    + " FROM r)"
+)
+
+IMPUTE_MEDIAN_SQL = _MED + " SELECT application_id, " + ", ".join(
+    f"{_filled(c)} AS {c}" for c in NUMERIC_FEATURES
+) + " FROM r"
+
+STANDARDIZE_SQL = (
+    _MED
+    + ", f AS (SELECT application_id, "
+    + ", ".join(f"{_filled(c)} AS {c}" for c in NUMERIC_FEATURES)
+    + " FROM r), st AS (SELECT "
+    + ", ".join(
+        f"avg({c}) AS a_{c}, CASE WHEN stddev_pop({c}) = 0 THEN 1 ELSE stddev_pop({c}) END AS s_{c}"
+        for c in NUMERIC_FEATURES
+    )
+    + " FROM f) SELECT application_id, "
+    + ", ".join(f"({c} - a_{c}) / s_{c} AS z_{c}" for c in NUMERIC_FEATURES)
+    + " FROM f, st"
+)
+
+REWEIGHT_SQL = LOANS_R_SQL + """,
+c AS (SELECT gender AS grp, CAST(loan_approved AS INTEGER) AS label, count(*) AS n FROM r GROUP BY 1, 2),
+k AS (SELECT sum(1.0 / n) AS inv, sum(n) AS total FROM c)
+SELECT r.application_id, r.gender AS grp, CAST(r.loan_approved AS INTEGER) AS label,
+       (1.0 / c.n) / k.inv * k.total AS weight
+FROM r JOIN c ON r.gender = c.grp AND r.loan_approved = c.label, k"""
+
+ONE_HOT_SQL = LOANS_R_SQL + ", l AS (" + " UNION ALL ".join(
+    f"SELECT DISTINCT '{c}' AS feature, {c} AS value FROM r WHERE {c} IS NOT NULL" for c in CATEGORICAL_FEATURES
+) + """)
+SELECT feature, value, CAST(row_number() OVER (PARTITION BY feature ORDER BY value COLLATE "C") - 1 AS INTEGER)
+       AS slot, feature || '_' || value AS name FROM l"""

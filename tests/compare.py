@@ -11,7 +11,7 @@ import pandas as pd
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from equiscope.plans import decision_log, loans, paired
+from equiscope.plans import decision_log, loans, paired, training
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -39,3 +39,22 @@ LOAN_CASES = [
 @pytest.mark.parametrize("job,sql", LOAN_CASES, ids=[c[0].__name__ for c in LOAN_CASES])
 def test_profiles_match_expected_sql(spark, duck, sf_dir, job, sql):
     assert_same_rows(job(spark, sf_dir).toPandas(), duck.execute(sql).df())
+
+
+PREP_CASES = [
+    (loans.drop_incomplete, loans.DROP_INCOMPLETE_SQL),
+    (loans.current_applications, loans.CURRENT_APPLICATIONS_SQL),
+    (loans.preview_rows, loans.PREVIEW_ROWS_SQL),
+    (loans.apply_target_mapping, loans.APPLY_TARGET_MAPPING_SQL),
+    (loans.binarize_target, loans.BINARIZE_TARGET_SQL),
+    (loans.outcome_values, loans.OUTCOME_VALUES_SQL),
+    (training.impute_median, training.IMPUTE_MEDIAN_SQL),
+    (training.standardize, training.STANDARDIZE_SQL),
+    (training.reweight, training.REWEIGHT_SQL),
+    (training.one_hot, training.ONE_HOT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", PREP_CASES, ids=[c[0].__name__ for c in PREP_CASES])
+def test_preparation_matches_expected_sql(spark, duck, sf_dir, job, sql):
+    assert_same_rows(job(spark, sf_dir).toPandas(), duck.execute(sql).df(), tol=1e-9)
