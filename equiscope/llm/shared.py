@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from xxhash import xxh3_64_intdigest
 
 from equiscope.functions.workspace import job_dir
 from equiscope.sources.tables import table_path
@@ -77,3 +78,34 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[byt
     """The UTF-8 texts of a column, null as empty, in lists of about ``limit`` bytes."""
     for batch in slices(iter([pa.RecordBatch.from_arrays([column], ["text"])]), limit=limit):
         yield byte_texts(batch)
+
+
+def split_words(texts: pa.Array, lower: bool = False) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words between ASCII white space of all texts, and where each text's words begin.
+
+    Null counts as empty. ``lower`` turns A-Z into a-z. The second result has one
+    entry more than there are texts.
+    """
+    filled = pc.fill_null(texts.cast(pa.large_string()), "")
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(filled) if lower else filled)
+    flat = lists.flatten()
+    real = pc.not_equal(flat, "")
+    before = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])
+    sizes = pc.list_value_length(lists).to_numpy()
+    return flat.filter(real).dictionary_encode(), before[np.concatenate([[0], np.cumsum(sizes)])]
+
+
+def word_hashes(words: pa.DictionaryArray) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    distinct = words.dictionary.to_pylist()
+    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    return hashes[words.indices.to_numpy()]
+
+
+def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every ``size`` consecutive word hashes."""
+    count = max(0, len(words) - size + 1)
+    total = np.zeros(count, np.uint64)
+    for i in range(size):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + words[i : i + count]
+    return mixed(total)
