@@ -33,17 +33,25 @@ from pyspark.sql import functions as F
 
 from equiscope.llm.components import connected_components
 from equiscope.llm.shared import (
-    documents, mixed, partitions, saved, slices, split_words, window_hashes, word_hashes,
+    byte_texts,
+    documents,
+    mixed,
+    partitions,
+    saved,
+    slices,
+    split_words,
+    window_hashes,
+    word_hashes,
 )
 
 BANDS, BAND_ROWS = 64, 8
-SHARD_SHINGLES = 1_000_000
+SHARD_SHINGLES = 250_000
 _FACTORS = (mixed(np.arange(BANDS * BAND_ROWS)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
-def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
-    """Sorted distinct shingle hashes of each text."""
-    words, starts = split_words(texts, lower=True)
+def shingle_sets(texts: list[bytes], size: int) -> list[np.ndarray]:
+    """Sorted distinct shingle hashes of each text, with A-Z in lower case."""
+    words, starts = split_words([t.lower() for t in texts])
     hashes = word_hashes(words)
     windows = window_hashes(hashes, size)
     sets = []
@@ -57,8 +65,8 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     """One key per band of min-hashes."""
     low = np.full(len(_FACTORS), 0xFFFFFFFF, np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    for i in range(0, len(short), 1024):
-        np.minimum(low, (_FACTORS[:, None] * short[None, i : i + 1024]).min(axis=1), out=low)
+    for i in range(0, len(short), 256):
+        np.minimum(low, (short[i : i + 256, None] * _FACTORS).min(axis=0), out=low)
     keys = np.arange(BANDS, dtype=np.uint64)
     for column in low.reshape(BANDS, BAND_ROWS).T:
         keys = mixed(keys ^ column)
@@ -70,7 +78,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = shingle_sets(batch.column("text"), size)
+            sets = shingle_sets(byte_texts(batch), size)
             digests = [np.array([s.sum(), mixed(s).sum()], np.uint64).tobytes() for s in sets]
             keys = [band_keys(s).tobytes() if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -165,7 +173,8 @@ def linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     holders = np.repeat(np.arange(len(sets)), sizes)
     by_member = np.argsort(members, kind="stable")
     postings, starts = np.unique(members[by_member], return_index=True)
-    lists, ends = holders[by_member].tolist(), [*starts[1:].tolist(), len(members)]
+    holders = holders[by_member]
+    lists, ends = holders.tolist(), [*starts[1:].tolist(), len(members)]
     starts = starts.tolist()
     for query, size in enumerate(sizes):
         least = needed_overlap(size, -(-percent * size // 100), percent)
@@ -183,16 +192,24 @@ def linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
         # Setting the longest lists aside saves merging them, but each candidate must be looked up there.
         aside = min(least - 1, int(least / (0.01 * np.log2(own[-1][1] - own[-1][0] + 1) + 1)))
         short, long = own[: len(own) - aside], own[len(own) - aside :]
-        for candidate, group in groupby(heapq.merge(*(lists[a:b] for a, b in short))):
-            count, needed = sum(1 for _ in group), needed_overlap(size, sizes[candidate], percent)
-            if count + len(long) < needed or root(order[query]) == root(order[candidate]):
-                continue
-            for left, (a, b) in zip(range(len(long), 0, -1), long):
-                if count >= needed or count + left < needed:
-                    break
-                at = bisect_left(lists, candidate, a, b)
-                count += at < b and lists[at] == candidate
-            if count >= needed:
+        merged = heapq.merge(*(lists[a:b] for a, b in short))
+        counted = ((candidate, sum(1 for _ in group)) for candidate, group in groupby(merged))
+        likely = [
+            (candidate, count, needed)
+            for candidate, count in counted
+            if count + len(long) >= (needed := needed_overlap(size, sizes[candidate], percent))
+            and root(order[query]) != root(order[candidate])
+        ]
+        candidates, counts, needs = np.array(likely, np.int64).reshape(-1, 3).T
+        for left, (a, b) in zip(range(len(long), 0, -1), long):
+            able = counts + left >= needs
+            candidates, counts, needs = candidates[able], counts[able], needs[able]
+            if not len(candidates):
+                break
+            at = np.minimum(np.searchsorted(holders[a:b], candidates), b - a - 1)
+            counts = counts + (holders[a:b][at] == candidates)
+        for candidate in candidates[counts >= needs].tolist():
+            if root(order[query]) != root(order[candidate]):
                 parent[root(order[query])] = root(order[candidate])
                 yield order[query], order[candidate]
 
@@ -202,7 +219,7 @@ def verified_links(docs: DataFrame, blocks: DataFrame, size: int, percent: int)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            packed = [s.tobytes() for s in shingle_sets(batch.column("text"), size)]
+            packed = [s.tobytes() for s in shingle_sets(byte_texts(batch), size)]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("doc_id", "block", "shards")), pa.array(packed, pa.binary())],
                 ["doc_id", "block", "shards", "shingles"],

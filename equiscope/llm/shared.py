@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -80,26 +81,18 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[byt
         yield byte_texts(batch)
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> tuple[pa.DictionaryArray, np.ndarray]:
+def split_words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
     """The words between ASCII white space of all texts, and where each text's words begin.
 
-    Null counts as empty. ``lower`` turns A-Z into a-z. The second result has one
-    entry more than there are texts.
+    The second result has one entry more than there are texts.
     """
-    filled = pc.fill_null(texts.cast(pa.large_string()), "")
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(filled) if lower else filled)
-    flat = lists.flatten()
-    real = pc.not_equal(flat, "")
-    before = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])
-    sizes = pc.list_value_length(lists).to_numpy()
-    return flat.filter(real).dictionary_encode(), before[np.concatenate([[0], np.cumsum(sizes)])]
+    words = [t.split() for t in texts]
+    return list(chain.from_iterable(words)), np.cumsum([0, *map(len, words)])
 
 
-def word_hashes(words: pa.DictionaryArray) -> np.ndarray:
+def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
-    distinct = words.dictionary.to_pylist()
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[words.indices.to_numpy()]
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
