@@ -239,7 +239,7 @@ def verified_links(docs: DataFrame, blocks: DataFrame, size: int, percent: int)
     pairs = F.transform(others, lambda other: F.greatest(shard, other) * F.col("shards") + F.least(shard, other))
     return (
         docs.select(F.col("doc_id").cast("long"), "text")
-        .join(blocks, "doc_id")
+        .join(blocks.hint("merge"), "doc_id")
         .select("doc_id", "block", "shards", "text")
         .mapInArrow(sets, "doc_id long, block long, shards long, shingles binary")
         .select("block", F.explode(pairs).alias("pair"), "doc_id", "shingles")

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equiscope.llm.shared import byte_texts, documents, mixed, slices, text_slices
+from equiscope.llm.shared import SPACES, byte_texts, documents, mixed, slices, text_slices
 from equiscope.sources.tables import table_path
 
 BUCKET_BITS = 15
@@ -36,7 +36,6 @@ LEAST_SCORE = -0.2
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
-SPACES = b" \t\n\r\x0b\x0c"
 TOKENS = re.compile(rb"[0-9a-z\x80-\xff]+|[^\s0-9a-z\x80-\xff]+")
 RULES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
