@@ -31,6 +31,7 @@ from equiscope.llm.shared import (
     SPACES,
     byte_texts,
     documents,
+    mixed,
     partitions,
     slices,
     split_words,
@@ -40,6 +41,7 @@ from equiscope.llm.shared import (
 )
 
 DEALT = "part int, keys binary, docs binary, places binary"
+BY_DOCUMENT = pa.schema([("part", pa.int32()), ("docs", pa.binary()), ("places", pa.binary())])
 FOUND = "doc_id long, places array<int>"
 ANCHOR_BYTES = 4
 
@@ -164,13 +166,26 @@ def matched(runs: DataFrame, kind: Anchors | Windows, make) -> DataFrame:
             at = kind.across(np.concatenate(keys), docs, places)
             settled_docs.append(docs[at])
             settled_places.append(places[at])
-        ids, lists = _by_document(
-            np.concatenate(settled_docs), np.concatenate([p.astype(np.int64) for p in settled_places])
-        )
+        docs = np.concatenate(settled_docs)
+        places = np.concatenate([p.astype(np.int64) for p in settled_places])
+        part = (mixed(docs) % np.uint64(parts)).astype(np.int64)
+        order = np.lexsort((docs, part))
+        bounds = np.searchsorted(part[order], np.arange(parts + 1))
+        rows = [
+            {"part": p, "docs": _runs(docs[at]), "places": _planes(places[at], 4)}
+            for p, at in ((p, order[a:b]) for p, (a, b) in enumerate(zip(bounds, bounds[1:])))
+            if len(at)
+        ]
+        return pa.Table.from_pylist(rows, BY_DOCUMENT)
+
+    def gather(table: pa.Table) -> pa.Table:
+        docs = np.concatenate([_unrolled(d) for d in table.column("docs").to_pylist()])
+        places = np.concatenate([_values(p, 4) for p in table.column("places").to_pylist()])
+        ids, lists = _by_document(docs, places.astype(np.int64))
         return pa.table({"doc_id": ids, "places": lists})
 
-    dealt = runs.mapInArrow(deal, DEALT).groupBy("part").applyInArrow(join, FOUND)
-    return dealt.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    found = runs.mapInArrow(deal, DEALT).groupBy("part").applyInArrow(join, "part int, docs binary, places binary")
+    return found.groupBy("part").applyInArrow(gather, FOUND)
 
 
 def _windows_of(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -192,6 +207,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         return keys, batch.column("doc_id").to_numpy()[row], place
 
     def around_hits(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        batch = batch.filter(batch.column("places").is_valid())
         keys, row, place, firsts = _windows_of(batch, window)
         hits = batch.column("places")
         owner = np.repeat(np.arange(len(batch)), hits.value_lengths().to_numpy())
@@ -208,7 +224,8 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     hits = matched(texts, Anchors(block), every_run)
-    return matched(texts.join(hits.hint("merge"), "doc_id"), Windows(), around_hits)
+    # A left join, as the removal makes one later, so that both can read the same shuffled texts.
+    return matched(texts.join(hits.hint("merge"), "doc_id", "left"), Windows(), around_hits)
 
 
 def _cut(window: int):
