@@ -29,12 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from equiscope.llm.shared import byte_texts, documents, saved, slices, split_words
+from equiscope.llm.shared import SLICE_BYTES, byte_texts, documents, saved, slices, split_words
 
 WORD_START = "▁"
 ROUNDS = 1
 COMMON_WORDS = 100_000
-HELD_WORDS = 1_000_000
+HELD_WORDS = 500_000
 BATCH_WORDS = 100_000
 FILTER_BITS = 20
 _BASE, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -154,7 +154,7 @@ def corpus_words(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES // 2):
             words, starts = split_words([t.lower() for t in byte_texts(batch)])
             coded = pa.array(words, pa.binary()).dictionary_encode()
             learnt = np.repeat(~np.array(batch.column("held_out").to_pylist(), bool), np.diff(starts))
@@ -244,7 +244,7 @@ def text_likelihood(docs: DataFrame, held_out, model_file: str) -> DataFrame:
         return coded, places, np.repeat(np.arange(len(batch)), np.diff(starts))
 
     def common_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES // 2):
             coded, places, owner = located(batch)
             place = places[coded.indices.to_numpy()]
             totals = [np.bincount(owner, w, len(batch)) for w in (np.ones(len(owner)), known[place], bases[place], scores[place])]
@@ -255,7 +255,7 @@ def text_likelihood(docs: DataFrame, held_out, model_file: str) -> DataFrame:
             )
 
     def other_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES // 2):
             coded, places, owner = located(batch)
             word = coded.indices.to_numpy().astype(np.int64)
             rare = places[word] == len(names)

@@ -26,7 +26,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equiscope.llm.shared import SPACES, byte_texts, documents, mixed, slices, text_slices
+from equiscope.llm.shared import (
+    SMALL_SLICE,
+    SPACES,
+    byte_texts,
+    documents,
+    mixed,
+    slices,
+    text_slices,
+)
 from equiscope.sources.tables import table_path
 
 BUCKET_BITS = 15
@@ -86,7 +94,7 @@ def bucket_counts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SMALL_SLICE):
             buckets, owner = ngram_buckets(byte_texts(batch))
             marked = np.array(batch.column("marked").to_pylist(), bool)
             raw += np.bincount(buckets, minlength=BUCKETS)

@@ -15,7 +15,8 @@ from xxhash import xxh3_64_intdigest
 from equiscope.functions.workspace import job_dir
 from equiscope.sources.tables import table_path
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
+SMALL_SLICE = 1 << 20
 SPACES = b" \t\n\r\x0b\x0c"
 
 
@@ -56,6 +57,8 @@ def slices(
             held += size
         if start < len(sizes):
             yield batch.slice(start)
+        # Workers outlive their tasks and would keep what Arrow has cached.
+        pa.default_memory_pool().release_unused()
 
 
 def byte_texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
@@ -76,7 +79,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return z ^ (z >> np.uint64(31))
 
 
-def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[bytes]]:
+def text_slices(column: pa.Array, limit: int = SMALL_SLICE) -> Iterator[list[bytes]]:
     """The UTF-8 texts of a column, null as empty, in lists of about ``limit`` bytes."""
     for batch in slices(iter([pa.RecordBatch.from_arrays([column], ["text"])]), limit=limit):
         yield byte_texts(batch)

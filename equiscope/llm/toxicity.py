@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equiscope.llm.shared import byte_texts, documents, slices, text_slices
+from equiscope.llm.shared import SMALL_SLICE, byte_texts, documents, slices, text_slices
 from equiscope.sources.tables import table_path
 
 SAMPLE_ROWS = 20_000
@@ -46,7 +46,7 @@ def feature_counts(sample: DataFrame) -> DataFrame:
     """Per feature: the toxic and the clean documents of (text, toxic) that hold it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SMALL_SLICE):
             seen = Counter(), Counter()
             for text, toxic in zip(byte_texts(batch), batch.column("toxic").to_pylist()):
                 words = set(WORDS.findall(text.decode().lower()))
@@ -174,7 +174,7 @@ def severity_model(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     index = {f: i for i, f in enumerate(features)}
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SMALL_SLICE):
             text, column, value, words = telling_counts(byte_texts(batch), index)
             toxic = np.array(batch.column("toxic").to_pylist())
             grades = toxic * np.maximum(1, np.searchsorted(GRADE_STARTS, words, "right"))
