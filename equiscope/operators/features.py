@@ -32,12 +32,6 @@ from pyspark.sql import functions as F
 from equiscope.functions.columns import as_text, nan_to_null
 from equiscope.functions.quantiles import approx_medians, exact_medians
 
-MAX_CATEGORIES = 1_000
-
-
-class CardinalityError(ValueError):
-    """A categorical feature has too many distinct values to one-hot encode."""
-
 
 @dataclass
 class FeatureStats:
@@ -66,7 +60,7 @@ class FeatureStats:
         }
 
 
-def category_counts(df: DataFrame, columns: Sequence[str], limit: int = MAX_CATEGORIES) -> dict[str, list]:
+def category_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, list]:
     """Per column, ``[(value, count), ...]`` of its non-NULL texts."""
     if not columns:
         return {}
@@ -74,10 +68,6 @@ def category_counts(df: DataFrame, columns: Sequence[str], limit: int = MAX_CATE
         F.inline(F.array(*[F.struct(F.lit(c).alias("f"), as_text(c).alias("v")) for c in columns]))
     ).filter(F.col("v").isNotNull())
     counts = long.groupBy("f", "v").agg(F.count(F.lit(1)).alias("n"))
-    per_feature = counts.groupBy("f").agg(F.count(F.lit(1)).alias("k")).collect()
-    too_many = [r["f"] for r in per_feature if r["k"] > limit]
-    if too_many:
-        raise CardinalityError(f"more than {limit} categories in {too_many}; pass an explicit feature list")
     out: dict[str, list] = {c: [] for c in columns}
     for r in counts.collect():
         out[r["f"]].append((r["v"], r["n"]))

@@ -15,14 +15,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from equiscope.functions.columns import as_text
 
-MAX_OUTCOME_VALUES = 1_000
-
 
 class RoleError(ValueError):
     """A column role cannot be satisfied by the table."""
@@ -52,27 +50,22 @@ def drop_incomplete(df: DataFrame, target: str, sensitive: str | Sequence[str])
     return kept
 
 
-def distinct_outcomes(df: DataFrame, target: str, limit: int = MAX_OUTCOME_VALUES) -> list:
+def distinct_outcomes(df: DataFrame, target: str) -> list:
     """Distinct non-NULL outcome values (typed), sorted by value."""
     values = df.select(F.col(target).alias("v")).filter(F.col("v").isNotNull()).distinct()
-    rows = values.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise RoleError(f"{target!r} has more than {limit} distinct values; not an outcome column")
-    return sorted(r["v"] for r in rows)
+    return sorted(r["v"] for r in values.collect())
 
 
-def outcome_values(df: DataFrame, target: str) -> DataFrame:
+def outcome_values(df: DataFrame, target: str, least: int = 2) -> DataFrame:
     """Distinct non-NULL outcome texts with their 1-based code-point rank.
 
-    Fails when fewer than two values exist.
+    Fails when fewer than ``least`` values exist.
     """
-    texts = sorted({str_of(v) for v in distinct_outcomes(df, target)})
-    if len(texts) < 2:
-        raise RoleError(f"{target!r} needs at least two outcome values, found {texts}")
-    spark = df.sparkSession
-    return spark.createDataFrame(
-        [(t, i + 1) for i, t in enumerate(texts)], "value string, position int"
-    )
+    texts = df.select(as_text(target).alias("value")).filter(F.col("value").isNotNull()).distinct()
+    found = [r["value"] for r in texts.limit(least).collect()]
+    if len(found) < least:
+        raise RoleError(f"{target!r} needs at least {least} outcome value(s), found {found}")
+    return texts.select("value", F.row_number().over(Window.orderBy("value")).alias("position"))
 
 
 def str_of(v) -> str:
@@ -239,14 +232,14 @@ def group_columns(
 ) -> list[str]:
     """Columns forming the audited group: repeats and the target removed,
     the sensitive column first when the list lacks it."""
-    if not intersectional:
+    if intersectional is None:
         return [sensitive]
+    if not intersectional:
+        raise RoleError("empty intersectional column list")
     cols: list[str] = []
     for c in intersectional:
         if c != target and c not in cols:
             cols.append(c)
     if sensitive not in cols:
         cols.insert(0, sensitive)
-    if not cols:
-        raise RoleError("empty intersectional column list")
     return cols

@@ -49,10 +49,6 @@ from equiscope.plans.common import current, hiring
 from equiscope.sources.bundle import save_bundle
 from equiscope.sources.versioned import read_latest, write_version
 
-# Convergence tolerance of the audit's fits: audits use decisions and
-# probabilities, which settle long before the last coefficient digits.
-AUDIT_TOLERANCE = 1e-6
-
 # Key columns of each source table.
 SOURCE_KEYS = {"loan_applications": ["application_id"], "hiring_decisions": ["candidate_id", "requisition_id"]}
 
@@ -81,7 +77,7 @@ class AuditSpec:
 
     @property
     def grid(self) -> list[float]:
-        return list(self.thresholds) if self.thresholds else list(DEFAULT_GRID)
+        return list(DEFAULT_GRID if self.thresholds is None else self.thresholds)
 
 
 class SpecError(ValueError):
@@ -171,15 +167,15 @@ def run_audit(spark: SparkSession, base_dir: str, spec: AuditSpec, out_root: str
     test = split.filter(F.col("side") == "test").drop("side")
 
     stats = FE.fit_statistics(train, prep.numeric, prep.categorical)
-    baseline = MO.train_logistic(train, stats, tag="b", tol=AUDIT_TOLERANCE)
+    baseline = MO.train_logistic(train, stats, tag="b")
     if spec.mitigation == "reweighting":
-        mitigated = MO.train_logistic(MI.reweight(train), stats, weight="weight", tag="m", tol=AUDIT_TOLERANCE)
+        mitigated = MO.train_logistic(MI.reweight(train), stats, weight="weight", tag="m")
     else:
         drawn = MI.resample(train, prep.keys, seed=int(spec.random_state))
         drawn_path = write_version(drawn, join_path(out, "resampled"))
         drawn = spark.read.parquet(drawn_path)
         mitigated = MO.train_logistic(
-            drawn, FE.fit_statistics(drawn, prep.numeric, prep.categorical), tag="m", tol=AUDIT_TOLERANCE
+            drawn, FE.fit_statistics(drawn, prep.numeric, prep.categorical), tag="m"
         )
 
     both = mitigated.pipeline.transform(baseline.pipeline.transform(test))
@@ -267,7 +263,7 @@ def run_audit(spark: SparkSession, base_dir: str, spec: AuditSpec, out_root: str
         "target_column": spec.target_column,
         "sensitive_columns": list(prep.group_cols),
         "audited_group_column": spec.sensitive_column if not spec.intersectional_columns else "grp",
-        "feature_columns": list(spec.feature_columns),
+        "feature_columns": [c for c in spec.feature_columns if c not in prep.group_cols],
         "target_mapping": prep.config.mapping,
         "mode": prep.config.mode,
         "positive_label": prep.config.positive_label,

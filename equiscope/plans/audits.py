@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import types as T
 
 from equiscope.functions.workspace import job_dir, join_path
@@ -20,7 +20,7 @@ from equiscope.plans.audit import AUDIT_COLUMNS, AuditSpec, SpecError, audit_out
 from equiscope.plans.common import audit_spec, table
 from equiscope.plans.stored import scored
 from equiscope.sources.bundle import BundleError, latest_path, load_bundle, read_metadata
-from equiscope.sources.versioned import commit, commits
+from equiscope.sources.versioned import commit, commits, new_version
 
 
 def audits_root(spark: SparkSession, base_dir: str) -> str:
@@ -149,9 +149,9 @@ def audit_spec_batch(spark: SparkSession, base_dir: str, out_root: str | None =
                 summary = run_audit(spark, base_dir, spec, root)["summary"].first()
                 row = {"audit_id": spec.audit_id, "kind": "trained", "row_count": summary["row_count"],
                        "risk_score": summary["risk_score"], "risk_level": summary["risk_level"]}
-        except (SpecError, ValueError, BundleError) as exc:
-            commit(spark, join_path(root, "batch", "failed"), f"{spec.audit_id}",
-                   {"audit_id": spec.audit_id, "reason": str(exc)[:2000]})
+        except (SpecError, ValueError, BundleError, AnalysisException) as exc:
+            commit(spark, join_path(root, "batch", "failed"), new_version(),
+                   {"audit_id": spec.audit_id, "reason": str(exc)})
             results.append({"audit_id": spec.audit_id, "kind": "invalid", "row_count": None,
                             "risk_score": None, "risk_level": None})
             continue

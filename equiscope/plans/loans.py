@@ -17,7 +17,7 @@ from equiscope.operators import prepare as P
 from equiscope.operators import profile as Q
 from equiscope.plans.common import CURRENT_SQL as _CUR
 from equiscope.plans.common import audit_spec, current, hiring, table
-from equiscope.sources.tables import LOAN_APPLICATIONS
+from equiscope.sources.tables import table_path
 from equiscope.sources.versioned import read_latest, write_version
 
 TARGET = "loan_approved"
@@ -121,7 +121,8 @@ def outcome_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def guess_positive_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """The status most likely meaning approval, from hint words."""
-    return P.guess_positive_label(outcome_values(spark, base_dir))
+    rows = current(spark, base_dir, ["application_id", "application_status"])
+    return P.guess_positive_label(P.outcome_values(rows, "application_status", least=1))
 
 
 def group_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,11 +177,12 @@ def select_features(
 ) -> DataFrame:
     """Feature list per spec: listed columns minus target and protected ones."""
     rows = []
+    schema = spark.read.parquet(table_path(base_dir, "loan_applications")).schema
     for audit_id in audit_ids:
         spec = audit_spec(spark, base_dir, audit_id)
         excluded = [spec["target_column"], spec["sensitive_column"], *(spec.get("intersectional_columns") or [])]
         for pos, (feat, kind) in enumerate(
-            P.select_features(LOAN_APPLICATIONS, spec["feature_columns"], excluded), start=1
+            P.select_features(schema, spec["feature_columns"], excluded), start=1
         ):
             rows.append((audit_id, feat, kind, pos))
     return spark.createDataFrame(rows, "audit_id string, feature string, kind string, position int")

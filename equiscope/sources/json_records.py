@@ -62,7 +62,11 @@ def parse_payloads(
     ``id_col`` and ``reason``. With ``required`` keys, a request whose
     record lacks one of them (absent, not merely null) is quarantined whole.
     """
-    p = F.trim(F.col(payload))
+    p = F.btrim(F.col(payload), F.lit(" \t\r\n"))
+    # from_json stops after the first value; inside brackets, anything behind it shows.
+    one_value = (F.size(F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<string>")) == 1) & F.from_json(
+        F.concat(F.lit('{"v":'), p, F.lit("}")), MAP
+    ).isNotNull()
     first = F.substring(p, 1, 1)
     as_object = F.from_json(p, MAP)
     as_array = F.from_json(p, "array<string>")
@@ -70,6 +74,7 @@ def parse_payloads(
         F.when(first == "{", F.when(as_object.isNotNull(), F.array(p)))
         .when(first == "[", as_array)
     )
+    elements = F.when(one_value, elements)
     parsed = requests.select(F.col(id_col), first.alias("_first"), elements.alias("_elems"))
     maps = F.transform(
         F.col("_elems"),
