@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 BUCKET_BITS = 20
 DRAW_CHUNK = 1_000_000
+DRAWS_PER_COPY = 10_000
 BROADCAST_CELLS = 100_000
 
 
@@ -141,27 +142,36 @@ def resample(
     Draw ``d`` of a cell takes the row of rank ``pmod(xxhash64(seed, grp,
     label, d), n_c)`` in the cell's hash order. Ranks come from the
     two-level bucket ranking; draws are generated in chunks spread over
-    tasks and matched to rows by an equi-join on (group, label, rank).
+    tasks and matched to rows by an equi-join on (group, label, rank, copy).
+    Rows of small cells are drawn very often, so each gets copies that share
+    its draws, about ``DRAWS_PER_COPY`` a copy.
     """
+    cells = cell_sizes(df, grp, label)
+    m = cells.agg(F.max("n_c")).first()[0]
+    if m is None:
+        return df.withColumn("draw", F.lit(None).cast("long")).limit(0)
+
+    def copies(cell_size: Column) -> Column:
+        return F.ceil(F.lit(m) / (cell_size * DRAWS_PER_COPY))
+
     keys = _keys(key)
     h = seeded_hash(seed, *keys)
     tagged = df.withColumn("_h", h).withColumn("_b", _bucket(F.col("_h")))
     bucket_counts = tagged.groupBy(grp, label, "_b").agg(F.count(F.lit(1)).alias("_bn"))
     cell_w = Window.partitionBy(grp, label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_counts.withColumn("_off", F.coalesce(F.sum("_bn").over(cell_w), F.lit(0)))
+    offsets = bucket_counts.withColumn("_off", F.coalesce(F.sum("_bn").over(cell_w), F.lit(0))).withColumn(
+        "_copies", copies(F.sum("_bn").over(Window.partitionBy(grp, label)))
+    )
     within = Window.partitionBy(grp, label, "_b").orderBy("_h", *keys)
     ranked = (
-        tagged.join(offsets.select(grp, label, "_b", "_off"), [grp, label, "_b"])
+        tagged.join(offsets.select(grp, label, "_b", "_off", "_copies"), [grp, label, "_b"])
         .withColumn("_rank", F.col("_off") + F.row_number().over(within) - 1)
-        .drop("_h", "_b", "_off")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1)))
+        .drop("_h", "_b", "_off", "_copies")
     )
-    cells = cell_sizes(df, grp, label)
-    m = cells.agg(F.max("n_c")).first()[0]
-    if m is None:
-        return ranked.drop("_rank").withColumn("draw", F.lit(None).cast("int")).limit(0)
     chunks = max(1, math.ceil(m / DRAW_CHUNK))
     draws = (
-        cells.select(grp, label, "n_c", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("_chunk"))
+        cells.select(grp, label, "n_c", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long"))).alias("_chunk"))
         .repartition(grp, label, "_chunk")
         .select(
             grp,
@@ -175,6 +185,7 @@ def resample(
             ).alias("draw"),
         )
         .withColumn("_rank", F.pmod(seeded_hash(seed, grp, label, "draw"), F.col("n_c")))
+        .withColumn("_copy", F.pmod("draw", copies(F.col("n_c"))))
         .drop("n_c")
     )
-    return draws.join(ranked, [grp, label, "_rank"]).drop("_rank").withColumn("draw", F.col("draw").cast("int"))
+    return draws.join(ranked, [grp, label, "_rank", "_copy"]).drop("_rank", "_copy")

@@ -8,9 +8,11 @@ sub-folder per source directory, so audits of different tables never mix.
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from equiscope.functions.workspace import job_dir, join_path
@@ -20,6 +22,7 @@ from equiscope.plans.audit import AUDIT_COLUMNS, AuditSpec, SpecError, audit_out
 from equiscope.plans.common import audit_spec, table
 from equiscope.plans.stored import scored
 from equiscope.sources.bundle import BundleError, latest_path, load_bundle, read_metadata
+from equiscope.sources.tables import table_path
 from equiscope.sources.versioned import commit, commits, new_version
 
 
@@ -124,23 +127,36 @@ def stored_audit(spark: SparkSession, base_dir: str, spec: AuditSpec) -> dict:
             "risk_score": int(r["score"]), "risk_level": r["level"]}
 
 
+def files_digest(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Changes whenever a file of the table is added, removed or rewritten."""
+    fields = ["file_path", "file_size", "file_modification_time"]
+    files = spark.read.parquet(table_path(base_dir, name)).select(*(f"_metadata.{f}" for f in fields)).distinct()
+    return str(files.agg(F.sum(F.xxhash64(*fields).cast("decimal(38,0)"))).first()[0])
+
+
 def audit_spec_batch(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Run every spec of ``audit_specs``; resumable.
 
-    Each finished audit leaves a commit record under ``<root>/batch/done``;
-    a restart reads them and skips those audits, so a stopped batch resumes
-    where it stopped and ends with the same rows as an uninterrupted run. An
+    Each finished audit leaves a commit record under ``<root>/batch/done``,
+    named for its spec and the files it read. A restart skips those audits,
+    so a stopped batch resumes where it stopped and ends with the same rows as
+    an uninterrupted run; an edited spec or new data is audited again. An
     invalid spec fails alone: its reason is recorded under
     ``<root>/batch/failed`` and it appears with kind ``invalid``.
     """
     root = out_root or audits_root(spark, base_dir)
     done_dir = join_path(root, "batch", "done")
-    done = {c["info"]["audit_id"]: c["info"] for c in commits(spark, done_dir)}
-    specs = [AuditSpec.from_row(r.asDict(recursive=True)) for r in table(spark, base_dir, "audit_specs").orderBy("audit_id").collect()]
+    done = {c["version"]: c["info"] for c in commits(spark, done_dir)}
+    sources = {t: files_digest(spark, base_dir, t) for t in ("loan_applications", "hiring_decisions", "model_scores")}
     results = []
-    for spec in specs:
-        if spec.audit_id in done:
-            results.append(done[spec.audit_id])
+    for found in table(spark, base_dir, "audit_specs").orderBy("audit_id").collect():
+        fields = found.asDict(recursive=True)
+        spec = AuditSpec.from_row(fields)
+        read = [sources.get(spec.source_table), sources["model_scores"] if spec.model_version else None]
+        content = json.dumps([fields, read], sort_keys=True, default=str)
+        record = f"{spec.audit_id}-{hashlib.sha256(content.encode()).hexdigest()[:16]}"
+        if record in done:
+            results.append(done[record])
             continue
         try:
             if spec.model_version:
@@ -155,7 +171,7 @@ def audit_spec_batch(spark: SparkSession, base_dir: str, out_root: str | None =
             results.append({"audit_id": spec.audit_id, "kind": "invalid", "row_count": None,
                             "risk_score": None, "risk_level": None})
             continue
-        commit(spark, done_dir, spec.audit_id, row)
+        commit(spark, done_dir, record, row)
         results.append(row)
     return spark.createDataFrame(
         [(r["audit_id"], r["kind"], r["row_count"], r["risk_score"], r["risk_level"]) for r in results],

@@ -8,6 +8,8 @@ the groups and outcomes are distributed and what the features look like.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from equiscope.operators import profile as Q
 from equiscope.plans.common import CURRENT_SQL as _CUR
 from equiscope.plans.common import audit_spec, current, hiring, table
 from equiscope.sources.tables import table_path
-from equiscope.sources.versioned import read_latest, write_version
+from equiscope.sources.versioned import working_copy, write_version
 
 TARGET = "loan_approved"
 SENSITIVE = "gender"
@@ -26,9 +28,12 @@ NUMERIC_FEATURES = ["age", "income", "credit_score", "employment_years", "loan_a
 CATEGORICAL_FEATURES = ["education_level", "purpose", "channel", "product"]
 
 
-def audited_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current applications with an outcome and a gender; ``grp`` and ``label`` added."""
-    cur = current(spark, base_dir)
+def audited_rows(spark: SparkSession, base_dir: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Current applications with an outcome and a gender, as ``grp`` and ``label``.
+
+    Of the other columns only ``columns`` are read.
+    """
+    cur = current(spark, base_dir, [TARGET, SENSITIVE, *columns])
     return cur.filter(F.col(TARGET).isNotNull() & F.col(SENSITIVE).isNotNull()).withColumn(
         "grp", F.col(SENSITIVE)
     ).withColumn("label", F.col(TARGET).cast("int"))
@@ -42,8 +47,7 @@ def current_applications(spark: SparkSession, base_dir: str, out_dir: str | None
     committed version under ``out_dir`` (default: the shared job folder).
     """
     out = out_dir or job_dir(spark, "current_applications")
-    write_version(current(spark, base_dir), out)
-    return read_latest(spark, out)
+    return spark.read.parquet(write_version(current(spark, base_dir), out))
 
 
 def drop_incomplete(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,7 +113,7 @@ def intersectional_group(spark: SparkSession, base_dir: str, audit_id: str = "au
     """Composite group keys from a spec's intersectional columns."""
     spec = audit_spec(spark, base_dir, audit_id)
     cols = P.group_columns(spec["sensitive_column"], spec.get("intersectional_columns"), spec["target_column"])
-    cur = current(spark, base_dir)
+    cur = current(spark, base_dir, cols)
     P.require_columns(cur, cols, "group column")
     return cur.select("application_id", intersectional_key(cols).alias("grp"))
 
@@ -140,15 +144,16 @@ def imbalance_detection(spark: SparkSession, base_dir: str, audit_id: str = "aud
 
 
 def numeric_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.numeric_profile(audited_rows(spark, base_dir), NUMERIC_FEATURES)
+    rows = working_copy(audited_rows(spark, base_dir, NUMERIC_FEATURES), "profiled")
+    return Q.numeric_profile(rows, NUMERIC_FEATURES)
 
 
 def approx_numeric_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.numeric_profile(audited_rows(spark, base_dir), NUMERIC_FEATURES, exact=False).drop("dtype")
+    return Q.numeric_profile(audited_rows(spark, base_dir, NUMERIC_FEATURES), NUMERIC_FEATURES, exact=False).drop("dtype")
 
 
 def categorical_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.categorical_profile(audited_rows(spark, base_dir), CATEGORICAL_FEATURES)
+    return Q.categorical_profile(audited_rows(spark, base_dir, CATEGORICAL_FEATURES), CATEGORICAL_FEATURES)
 
 
 def quick_profile(spark: SparkSession, base_dir: str) -> DataFrame:

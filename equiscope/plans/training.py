@@ -18,13 +18,16 @@ from equiscope.operators import mitigate as MI
 from equiscope.operators import model as MO
 from equiscope.plans.loans import LOANS_ROWS_SQL as LOANS_R_SQL
 from equiscope.plans.loans import CATEGORICAL_FEATURES, NUMERIC_FEATURES, audited_rows
+from equiscope.sources.versioned import working_copy
 
 KEY = "application_id"
 
 
 def rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    cols = [KEY, "grp", "label", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES]
-    return audited_rows(spark, base_dir).select(*cols)
+    """Key, group, label and features of rows R, reduced and written once for all passes."""
+    features = [*NUMERIC_FEATURES, *CATEGORICAL_FEATURES]
+    found = audited_rows(spark, base_dir, features).select(KEY, "grp", "label", *features)
+    return working_copy(found, "training")
 
 
 def impute_median(spark: SparkSession, base_dir: str, exact: bool = True) -> DataFrame:
@@ -103,7 +106,7 @@ def train_mitigated_reweighted(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_mitigated_resampled(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Coefficients fitted on equal-sized resampled cells, preprocessing refitted."""
-    drawn = MI.resample(rows(spark, base_dir), KEY, seed=seed)
+    drawn = working_copy(MI.resample(rows(spark, base_dir), KEY, seed=seed), "resampled")
     stats = FE.fit_statistics(drawn, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
     return _coefs(spark, MO.train_logistic(drawn, stats, tag="r"))
 
@@ -118,6 +121,7 @@ def train_attribute_aware(spark: SparkSession, base_dir: str) -> DataFrame:
     r = current(spark, base_dir, [KEY, "loan_approved", *ATTRIBUTE_AWARE]).filter(
         F.col("loan_approved").isNotNull() & F.col("gender_code").isNotNull()
     ).withColumn("label", F.col("loan_approved").cast("int"))
+    r = working_copy(r, "training")
     stats = FE.fit_statistics(r, ATTRIBUTE_AWARE, [])
     return _coefs(spark, MO.train_logistic(r, stats, tag="a"))
 
@@ -156,7 +160,8 @@ def reweight(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resample(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
-    return MI.resample(rows(spark, base_dir), KEY, seed=seed).select("grp", "label", "draw", KEY)
+    drawn = MI.resample(rows(spark, base_dir), KEY, seed=seed)
+    return drawn.select("grp", "label", F.col("draw").cast("int").alias("draw"), KEY)
 
 
 

@@ -25,7 +25,7 @@ from datetime import datetime, timezone
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from equiscope.functions.workspace import join_path
+from equiscope.functions.workspace import job_dir, join_path
 
 
 def new_version() -> str:
@@ -81,6 +81,13 @@ def write_version(
     return path
 
 
+def working_copy(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared folder, for jobs that pass over it many times."""
+    path = join_path(job_dir(df.sparkSession, "working"), f"{name}-{new_version()}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_latest(spark: SparkSession, base: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:
     path = latest_path(spark, base)
     if path is None:
