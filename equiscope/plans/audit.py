@@ -142,9 +142,10 @@ def prepare(spark: SparkSession, base_dir: str, spec: AuditSpec, out: str) -> Pr
     return Prepared(spark.read.parquet(path), keys, config, groups, numeric, categorical)
 
 
-def _stage_rows(scored: DataFrame) -> DataFrame:
+def stage_rows(scored: DataFrame, threshold_after: float = 0.5) -> DataFrame:
+    """Decisions of both models on the held-out rows; the baseline decides at 0.5."""
     before = scored.select(F.lit("before").alias("stage"), "grp", "label", (F.col("p_before") >= 0.5).cast("int").alias("decision"))
-    after = scored.select(F.lit("after").alias("stage"), "grp", "label", (F.col("p_after") >= 0.5).cast("int").alias("decision"))
+    after = scored.select(F.lit("after").alias("stage"), "grp", "label", (F.col("p_after") >= threshold_after).cast("int").alias("decision"))
     return before.unionByName(after)
 
 
@@ -189,7 +190,7 @@ def run_audit(spark: SparkSession, base_dir: str, spec: AuditSpec, out_root: str
     )
     scored = spark.read.parquet(scored_path)
 
-    conf = M.confusion(_stage_rows(scored), ["stage"])
+    conf = M.confusion(stage_rows(scored), ["stage"])
     summary = M.summarize(conf, ["stage"])
     rates = M.group_rates(conf)
     wide = C.stage_wide(summary)

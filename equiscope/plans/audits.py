@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from equiscope.functions.workspace import job_dir, join_path
+from equiscope.operators import compare as C
 from equiscope.operators import metrics as M
+from equiscope.operators import profile as Q
 from equiscope.operators import risk as R
-from equiscope.plans.audit import AUDIT_COLUMNS, AuditSpec, SpecError, audit_outputs, run_audit
+from equiscope.plans.audit import AUDIT_COLUMNS, AuditSpec, SpecError, audit_outputs, run_audit, stage_rows
 from equiscope.plans.common import audit_spec, table
 from equiscope.plans.stored import scored
 from equiscope.sources.bundle import BundleError, latest_path, load_bundle, read_metadata
@@ -85,6 +87,40 @@ def model_bundle_metadata(spark: SparkSession, base_dir: str, audit_id: str = "a
     return read_metadata(spark, path)
 
 
+def audit_threshold_curve(spark: SparkSession, base_dir: str, audit_id: str = "audit-001") -> DataFrame:
+    """The threshold sweep in the report of a saved audit, with its best threshold marked."""
+    bundle_dir(spark, base_dir, audit_id)
+    report = audit_outputs(spark, audits_root(spark, base_dir), audit_id, "report", fmt="json")
+    points = report.select(F.explode("threshold_sweep").alias("p"), F.col("best_threshold.threshold").alias("best"))
+    return points.select(
+        *[F.col(f"p.{c}").cast("double").alias(c)
+          for c in ("threshold", "accuracy", "dp_gap", "tpr_gap", "fpr_gap", "max_gap")],
+        (F.col("p.threshold") == F.col("best")).alias("is_best"),
+    )
+
+
+def trained_audit_at_threshold(spark: SparkSession, base_dir: str, threshold: float = 0.6,
+                               audit_id: str = "audit-001") -> DataFrame:
+    """Group rates and risk of a saved audit's mitigated model at another
+    threshold, from its held-out scores; nothing is trained again."""
+    bundle_dir(spark, base_dir, audit_id)
+    root = audits_root(spark, base_dir)
+    conf = M.confusion(stage_rows(audit_outputs(spark, root, audit_id, "scored"), threshold), ["stage"])
+    flags = Q.imbalance(audit_outputs(spark, root, audit_id, "prepared"), 0)
+    one = F.lit(1).alias("_one")
+    assess = C.stage_wide(M.summarize(conf, ["stage"])).select("*", one).join(
+        flags.select("group_imbalanced", "target_imbalanced", one), "_one"
+    )
+    risk = R.risk_columns(assess).select(
+        "_one", F.col("accuracy_after").alias("accuracy"), F.col("score").cast("int").alias("risk_score"),
+        F.col("level").alias("risk_level"),
+    )
+    return M.group_rates(conf).where("stage = 'after'").select("*", one).join(risk, "_one").select(
+        "grp", F.lit(float(threshold)).alias("threshold"), "group_size", "tn", "fp", "fn", "tp", *M.METRICS,
+        "accuracy", "risk_score", "risk_level",
+    )
+
+
 BATCH_SCHEMA = T.StructType(
     [
         T.StructField("audit_id", T.StringType()),
