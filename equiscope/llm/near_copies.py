@@ -1,17 +1,18 @@
-"""Groups of near copies: an exact Jaccard join on word shingles.
+"""Near copies, their links and groups: an exact Jaccard join on word shingles.
 
 Two documents link when their shingle sets overlap by at least a given percentage
-of their union. The join works in three steps, none of which lists all pairs of a
-group.
+of their union. The join works in three steps. It finds every link inside a block,
+but writes only each document's number of links, not the pairs.
 
 1. Documents get band keys from min-hashes of their sets. Documents that share a
    key are joined to blocks. A pair at 85 % shares none of the keys with a
    probability of about 1e-9, and at 80 % of about 5e-6.
 2. Inside a block, one document of each distinct set searches an inverted index of
-   the smaller sets for those with the required overlap (DivideSkip): the short
-   lists of its shingles are merged on a heap, and what occurs there often enough
-   is looked up in the long lists by binary search. A large block is dealt to
-   tasks in pairs of shards, so each task holds a bounded number of shingles.
+   the other sets for those with the required overlap (DivideSkip): the short
+   lists of its shingles are merged, and what occurs there often enough is looked
+   up in the long lists by binary search. A large block is dealt to tasks in pairs
+   of shards, so each task holds a bounded number of shingles. A link counts once
+   for each document that has the set at its other end.
 3. The links are joined to groups.
 
 A document with fewer words than a shingle has one shingle, its whole text. Null and
@@ -21,8 +22,7 @@ An empty table gives no rows.
 
 from __future__ import annotations
 
-import heapq
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -73,17 +73,21 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return keys
 
 
+def digest(shingles: np.ndarray) -> bytes:
+    """128 bits that stand for a set."""
+    return np.array([shingles.sum(), mixed(shingles).sum()], np.uint64).tobytes()
+
+
 def signatures(docs: DataFrame, size: int) -> DataFrame:
     """Per document: the size and a digest of its shingle set, and its band keys."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = shingle_sets(byte_texts(batch), size)
-            digests = [np.array([s.sum(), mixed(s).sum()], np.uint64).tobytes() for s in sets]
             keys = [band_keys(s).tobytes() if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(digests, pa.binary()), pa.array(keys, pa.binary())],
+                 pa.array(map(digest, sets), pa.binary()), pa.array(keys, pa.binary())],
                 ["doc_id", "n_shingles", "digest", "bands"],
             )
 
@@ -153,37 +157,36 @@ def needed_overlap(a: int, b: int, percent: int) -> int:
     return -(-percent * (a + b) // (100 + percent))
 
 
-def linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Links between sets that together connect all pairs which reach ``percent``.
+def linked(
+    sets: list[np.ndarray], percent: int, others: list[np.ndarray] | None = None
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Positions of all pairs that reach ``percent``, as one of ``sets`` and its partners.
 
-    Pairs that earlier links already connect aren't examined.
+    Partners come from ``others``, or else from ``sets`` itself, where each pair is
+    found once.
     """
-    parent = list(range(len(sets)))
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    # Positions by size, so each set only searches smaller or equal ones.
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    sizes = [len(sets[i]) for i in order]
-    members = np.concatenate([sets[i] for i in order])
-    holders = np.repeat(np.arange(len(sets)), sizes)
+    indexed = sets if others is None else others
+    order = np.argsort([len(s) for s in indexed], kind="stable")
+    place = np.argsort(order).tolist()
+    sizes = np.array([len(indexed[i]) for i in order])
+    by_size = sizes.tolist()
+    members = np.concatenate([indexed[i] for i in order])
     by_member = np.argsort(members, kind="stable")
     postings, starts = np.unique(members[by_member], return_index=True)
-    holders = holders[by_member]
-    lists, ends = holders.tolist(), [*starts[1:].tolist(), len(members)]
-    starts = starts.tolist()
-    for query, size in enumerate(sizes):
-        least = needed_overlap(size, -(-percent * size // 100), percent)
-        first = bisect_left(sizes, -(-percent * size // 100))
-        found = np.searchsorted(postings, sets[order[query]]).tolist()
+    holders = np.repeat(np.arange(len(order)), sizes)[by_member]
+    lists, starts = holders.tolist(), [*starts.tolist(), len(members)]
+    for query, own_set in enumerate(sets):
+        size = len(own_set)
+        smallest = -(-percent * size // 100)
+        first = bisect_left(by_size, smallest)
+        last = place[query] if others is None else bisect_right(by_size, 100 * size // percent)
+        least = needed_overlap(size, smallest, percent)
+        found = np.searchsorted(postings, own_set)
+        found = found[postings[np.minimum(found, len(postings) - 1)] == own_set]
         own = []
-        for p in found:
-            a = bisect_left(lists, first, starts[p], ends[p])
-            b = bisect_left(lists, query, a, ends[p])
+        for p in found.tolist():
+            a = bisect_left(lists, first, starts[p], starts[p + 1])
+            b = bisect_left(lists, last, a, starts[p + 1])
             if b > a:
                 own.append((a, b))
         if len(own) < least:
@@ -192,15 +195,8 @@ def linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
         # Setting the longest lists aside saves merging them, but each candidate must be looked up there.
         aside = min(least - 1, int(least / (0.01 * np.log2(own[-1][1] - own[-1][0] + 1) + 1)))
         short, long = own[: len(own) - aside], own[len(own) - aside :]
-        merged = heapq.merge(*(lists[a:b] for a, b in short))
-        counted = ((candidate, sum(1 for _ in group)) for candidate, group in groupby(merged))
-        likely = [
-            (candidate, count, needed)
-            for candidate, count in counted
-            if count + len(long) >= (needed := needed_overlap(size, sizes[candidate], percent))
-            and root(order[query]) != root(order[candidate])
-        ]
-        candidates, counts, needs = np.array(likely, np.int64).reshape(-1, 3).T
+        candidates, counts = np.unique(np.concatenate([holders[a:b] for a, b in short]), return_counts=True)
+        needs = needed_overlap(size, sizes[candidates], percent)
         for left, (a, b) in zip(range(len(long), 0, -1), long):
             able = counts + left >= needs
             candidates, counts, needs = candidates[able], counts[able], needs[able]
@@ -208,71 +204,131 @@ def linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
                 break
             at = np.minimum(np.searchsorted(holders[a:b], candidates), b - a - 1)
             counts = counts + (holders[a:b][at] == candidates)
-        for candidate in candidates[counts >= needs].tolist():
-            if root(order[query]) != root(order[candidate]):
-                parent[root(order[query])] = root(order[candidate])
-                yield order[query], order[candidate]
+        partners = order[candidates[counts >= needs]]
+        if len(partners):
+            yield query, partners
+
 
+def link_counts(
+    sets: list[np.ndarray], copies: np.ndarray, percent: int, split: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per set: the documents that it links with, and the first set that its links lead to.
 
-def verified_links(docs: DataFrame, blocks: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) between documents of the same block; ``blocks`` has doc_id, block, shards."""
+    ``copies`` has the number of documents of each set. With ``split``, only links
+    between the sets before and from that position count.
+    """
+    counts, hubs = np.zeros(len(sets), np.int64), np.arange(len(sets))
+    pairs = linked(sets, percent) if split is None else linked(sets[:split], percent, sets[split:])
+    for one, partners in pairs:
+        partners = partners + (split or 0)
+        counts[one] += copies[partners].sum()
+        counts[partners] += copies[one]
+        joined = np.unique(hubs[np.append(partners, one)])
+        if len(joined) > 1:
+            hubs[np.isin(hubs, joined)] = joined[0]
+    return counts, hubs
+
+
+def verified_links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between the sets of a block, without the pairs.
+
+    ``classes`` has doc_id, digest, copies, block and shards of each set. A set that
+    has links gets one row per task that finds some: its doc_id and digest, n_links,
+    and as hub the doc_id of a set that these links lead to.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            packed = [s.tobytes() for s in shingle_sets(byte_texts(batch), size)]
+            found = shingle_sets(byte_texts(batch), size)
+            # Rows that share an id can differ in text.
+            own = pa.array([digest(s) == d for s, d in zip(found, batch.column("digest").to_pylist())], pa.bool_())
+            packed = pa.array([s.tobytes() for s in found], pa.binary())
+            names = ["doc_id", "digest", "copies", "block", "shards"]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "block", "shards")), pa.array(packed, pa.binary())],
-                ["doc_id", "block", "shards", "shingles"],
-            )
+                [*(batch.column(c) for c in names), packed], [*names, "shingles"]
+            ).filter(own)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        for _, group in groupby(rows, key=lambda row: row[:2]):
-            *_, ids, packed = zip(*group)
-            links = list(linked([np.frombuffer(p, np.uint64) for p in packed], percent))
-            if links:
-                a, b = zip(*((ids[i], ids[j]) for i, j in links))
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+        for (_, high, low), group in groupby(rows, key=lambda row: row[:3]):
+            # A repeated row brings its set again.
+            distinct = sorted({row[5]: row[3:] for row in group}.values(), key=lambda row: row[0])
+            shards, ids, digests, copies, packed = zip(*distinct)
+            split = None if high == low else bisect_left(shards, high)
+            if split in (0, len(shards)):
+                continue
+            counts, hubs = link_counts(
+                [np.frombuffer(p, np.uint64) for p in packed], np.array(copies, np.int64), percent, split
+            )
+            some = np.flatnonzero(counts)
+            ids = np.array(ids, np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[some]), pa.array([digests[i] for i in some], pa.binary()),
+                 pa.array(ids[hubs[some]]), pa.array(counts[some])],
+                ["doc_id", "digest", "hub", "n_links"],
+            )
 
     shard = F.pmod(F.xxhash64("doc_id"), F.col("shards"))
     others = F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)
-    pairs = F.transform(others, lambda other: F.greatest(shard, other) * F.col("shards") + F.least(shard, other))
+    pairs = F.transform(
+        others, lambda other: F.struct(F.greatest(shard, other).alias("high"), F.least(shard, other).alias("low"))
+    )
     return (
         docs.select(F.col("doc_id").cast("long"), "text")
-        .join(blocks.hint("merge"), "doc_id")
-        .select("doc_id", "block", "shards", "text")
-        .mapInArrow(sets, "doc_id long, block long, shards long, shingles binary")
-        .select("block", F.explode(pairs).alias("pair"), "doc_id", "shingles")
-        .repartition("block", "pair")
-        .sortWithinPartitions("block", "pair")
-        .mapInArrow(search, "a long, b long")
+        .join(classes.hint("merge"), "doc_id")
+        .select("doc_id", "digest", "copies", "block", "shards", "text")
+        .mapInArrow(sets, "doc_id long, digest binary, copies long, block long, shards long, shingles binary")
+        .select("block", F.inline(pairs), shard.alias("shard"), "doc_id", "digest", "copies", "shingles")
+        .repartition("block", "high", "low")
+        .sortWithinPartitions("block", "high", "low")
+        .mapInArrow(search, "doc_id long, digest binary, hub long, n_links long")
     )
 
 
 def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id, the smallest doc_id that links lead to."""
+    """doc_id, n_shingles, component_id and n_links of every document.
+
+    component_id is the smallest doc_id that links lead to, n_links the number of other
+    documents that the document itself links with, exact copies among them.
+    """
     signed = saved(signatures(docs, size), "signatures")
     blocks = connected_components(shared_keys(signed))
     # One document stands for all with the same set.
     classes = saved(
         signed.join(blocks.withColumnRenamed("node", "doc_id"), "doc_id")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.min("component").alias("block"), F.first("n_shingles").alias("size")),
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.min("component").alias("block"),
+            F.first("n_shingles").alias("size"),
+            F.count_distinct("doc_id").alias("copies"),
+        ),
         "classes",
     )
     shards = classes.groupBy("block").agg(
         F.ceil(F.sum("size") / SHARD_SHINGLES).alias("shards"), F.count("*").alias("members")
     )
-    searched = classes.join(shards.where("members > 1"), "block").select("doc_id", "block", "shards")
-    groups = connected_components(verified_links(docs, searched, size, percent))
-    named = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "digest", F.coalesce("component", "doc_id").alias("group")
+    searched = classes.join(shards.where("members > 1"), "block").drop("size", "members")
+    links = saved(verified_links(docs, searched, size, percent), "links")
+    groups = connected_components(links.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
+    counts = links.groupBy("digest").agg(F.sum("n_links").alias("others"))
+    named = (
+        classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .join(counts, "digest", "left")
+        .select(
+            "digest",
+            F.coalesce("component", "doc_id").alias("group"),
+            (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("links"),
+        )
     )
     return signed.join(named, "digest", "left").select(
-        "doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id")
+        "doc_id",
+        "n_shingles",
+        F.coalesce("group", "doc_id").alias("component_id"),
+        F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
     )
 
 
 def document_components(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Near-copy group of every document, on shingles of four words at 85 %."""
+    """Near-copy group and links of every document, on shingles of four words at 85 %."""
     return near_copy_groups(documents(spark, base_dir), size=4, percent=85)

@@ -65,6 +65,26 @@ def test_near_copies(docs, rows, none):
     assert near_copies.near_copy_groups(none, 4, 85).count() == 0
 
 
+@pytest.mark.parametrize("shard", [250_000, 300])
+def test_every_near_copy_counts_as_a_link(spark, monkeypatch, shard):
+    """Made-up texts that differ in one to eight words, some of them copied, and a row that comes twice."""
+    monkeypatch.setattr(near_copies, "SHARD_SHINGLES", shard)
+    texts = []
+    for name in "ab":
+        words = [f"{name}{i}" for i in range(60)]
+        texts += [" ".join([*words, *(f"{name}{i}x{j}" for j in range(1 + i % 8))]) for i in range(12)]
+    rows = list(enumerate([*texts, *texts[:3], texts[0], "alone", None]))
+    sets = {i: set(zip(*((t or "").split()[j:] for j in range(4)))) or {t} - {None} for i, t in rows}
+    expected = {
+        a: sum(a != b and bool(sets[a]) and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) for b in sets)
+        for a in sets
+    }
+    assert max(expected.values()) > 10
+    found = near_copies.near_copy_groups(spark.createDataFrame([*rows, rows[5]], "doc_id long, text string"), 4, 85)
+    found = [(r["doc_id"], r["n_links"]) for r in found.collect()]
+    assert sorted(found) == sorted([*expected.items(), (5, expected[5])])
+
+
 def test_components_of_a_path(spark):
     edges = spark.range(60).selectExpr("id AS a", "id + 1 AS b")
     found = connected_components(edges).collect()
