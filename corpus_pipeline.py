@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equiscope.llm import near_copies, packing, quality, repeats, toxicity
@@ -32,10 +32,14 @@ def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """The document with the smallest id of each group of near copies, once if its row is repeated."""
     groups = near_copies.near_copy_groups(docs)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(first.hint("merge"), docs["doc_id"] == first["_kept_id"], "left_semi")
+    kept = docs.join(first.hint("merge"), docs["doc_id"] == first["_kept_id"], "left_semi")
+    # Repeated rows can differ in their other columns; the first in JSON order stays.
+    others = F.to_json(F.struct(*(docs[c] for c in docs.columns if c != "text")))
+    place = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy(others))
+    return kept.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from equiscope.llm import (
     bpe_codec, lattice, near_copies, packing, quality, repeats, token_counts, top_scores, toxicity, warc,
 )
@@ -85,6 +86,13 @@ def test_every_near_copy_counts_as_a_link(spark, monkeypatch, shard):
     assert sorted(found) == sorted([*expected.items(), (5, expected[5])])
 
 
+def test_a_repeated_row_stays_once(spark):
+    """Made-up rows: one comes twice, and once more with another source."""
+    rows = [(1, "some words that come again", "b"), (1, "some words that come again", "a"), (2, "other words", "c")]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, source string")
+    assert sorted(map(tuple, corpus_pipeline.keep_one_copy(spark, docs, "").collect())) == rows[1:]
+
+
 def test_components_of_a_path(spark):
     edges = spark.range(60).selectExpr("id AS a", "id + 1 AS b")
     found = connected_components(edges).collect()
