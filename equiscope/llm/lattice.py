@@ -68,7 +68,10 @@ class Lattice:
         return hashes * _SPREAD >> np.uint64(64 - FILTER_BITS)
 
     def _edges(self, words: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """(start, end, words, pieces) of all pieces in words of equal length, by end."""
+        """(start, end, words, pieces) of all pieces in words of equal length, by end.
+
+        A character outside the vocabulary has several pieces, one row for each of its bytes.
+        """
         codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(len(words), -1).astype(np.uint64)
         size = codes.shape[1]
         before = np.zeros((size + 1, len(words)), np.uint64)
@@ -83,23 +86,26 @@ class Lattice:
                 rows = np.flatnonzero(self.seen[self._slot(own)])
                 at = np.minimum(np.searchsorted(self.hashes, own[rows]), len(self.hashes) - 1)
                 found = self.hashes[at] == own[rows]
-                yield start, end, rows[found], self.ids[at[found]]
+                rows, at = rows[found], at[found]
+                if len(rows):
+                    yield start, end, rows, self.ids[at][None]
+            # The last pieces looked up are single characters.
+            if len(rows) == len(words):
+                continue
+            unknown = np.delete(np.arange(len(words)), rows)
+            lengths = 1 + np.searchsorted([0x80, 0x800, 0x10000], codes[unknown, end - 1], side="right")
+            for length in np.unique(lengths).tolist():
+                spelled = unknown[lengths == length]
+                text = "".join(words[i][end - 1] for i in spelled.tolist()).encode()
+                yield end - 1, end, spelled, np.frombuffer(text, np.uint8).reshape(-1, length).T.astype(np.int64)
 
     def _forward(self, words: list[str]) -> tuple[np.ndarray, list]:
         forward = np.full((len(words[0]) + 1, len(words)), -np.inf)
         forward[0] = 0
         edges = []
-        spelled: dict[str, list[int]] = {}
         for start, end, rows, ids in self._edges(words):
-            forward[end, rows] = np.logaddexp(forward[end, rows], forward[start, rows] + self.logs[ids])
+            forward[end, rows] = np.logaddexp(forward[end, rows], forward[start, rows] + self.logs[ids].sum(axis=0))
             edges.append((start, end, rows, ids))
-            if start == end - 1:
-                known = np.zeros(len(words), bool)
-                known[rows] = True
-                for row in np.flatnonzero(~known).tolist():
-                    spelled.setdefault(words[row][start], list(words[row][start].encode()))
-                    cost = self.logs[spelled[words[row][start]]].sum()
-                    forward[end, row] = np.logaddexp(forward[end, row], forward[start, row] + cost)
         return forward, edges
 
     def _by_length(self, words: list[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
@@ -126,10 +132,11 @@ class Lattice:
             backward[-1] = 0
             by_start = sorted(edges, key=lambda e: -e[1])
             for start, end, rows, ids in by_start:
-                rest = self.logs[ids] + backward[end, rows]
+                rest = self.logs[ids].sum(axis=0) + backward[end, rows]
                 backward[start, rows] = np.logaddexp(backward[start, rows], rest)
                 share = np.exp(forward[start, rows] + rest - forward[-1, rows])
-                totals += np.bincount(ids, share * times[owner[rows]], len(totals))
+                for piece in ids:
+                    totals += np.bincount(piece, share * times[owner[rows]], len(totals))
         return totals
 
 

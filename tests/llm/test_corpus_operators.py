@@ -219,10 +219,18 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.write_archives(made.limit(0), str(tmp_path / "empty")).count() == 0
 
 
+def test_likelihood_learns_characters_outside_the_vocabulary():
+    model = lattice.read_pieces(tokenizer("piece_bpe_32k.model"))
+    used = model.expected(["aꙮb", "the"], np.array([5, 2]))
+    assert np.allclose(used[list("ꙮ".encode())], 5)
+    written = sum(n * len(p) for p, n in zip(model.pieces[256:], used[256:]))
+    assert np.isclose(written, 5 * len("▁ab") + 2 * len("▁the"))
+
+
 def test_likelihood_sums_all_segmentations(docs, rows, none):
     model = lattice.read_pieces(tokenizer("piece_bpe_32k.model"))
     chance = {p: np.exp(g) for p, g in zip(model.pieces[256:], model.logs[256:])}
-    for word in ("the", "thtion", "a☃b"):
+    for word in ("the", "thtion", "a☃b", "aꙮb"):
         text = lattice.WORD_START + word
         total = [1.0] + [0.0] * len(text)
         for end in range(1, len(text) + 1):
