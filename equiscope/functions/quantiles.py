@@ -16,8 +16,9 @@ middle ranks:
 
 Each round shrinks a bracket by a factor of about ``accuracy / 8``, so a
 trillion rows need three or four passes; a table with fewer distinct values
-than the limit needs two. All columns share each pass. NaN counts as
-missing.
+than the limit needs two. A bracket that misses a middle rank or doesn't
+shrink is drawn again with a finer quantile, which in the end is exact, so
+every median is found. All columns share each pass. NaN counts as missing.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ from equiscope.functions.columns import nan_to_null
 
 ACCURACY = 10_000
 COLLECT_LIMIT = 50_000
-MAX_ROUNDS = 8
+#: Brackets with so few distinct values are never narrowed further.
+LEAST_COLLECTED = 16
+MAX_ACCURACY = 2**31 - 1
 
 
 def _in(c, lo, hi):
@@ -64,10 +67,8 @@ def exact_medians(
         if n == 0:
             result[c] = None
         else:
-            state[c] = {"lo": None, "hi": None, "k1": (n - 1) // 2, "k2": n // 2}
-    for _ in range(MAX_ROUNDS):
-        if not state:
-            break
+            state[c] = {"lo": None, "hi": None, "k1": (n - 1) // 2, "k2": n // 2, "accuracy": accuracy, "drawn": None}
+    while state:
         aggs = []
         for c, s in state.items():
             inside = _in(c, s["lo"], s["hi"])
@@ -83,10 +84,9 @@ def exact_medians(
             s["below"], s["in"] = int(row[f"{c}__below"]), int(row[f"{c}__in"])
             if not (s["below"] <= s["k1"] and s["k2"] < s["below"] + s["in"]):
                 # The approximate bracket missed a middle rank: widen fully.
-                s.update(lo=None, hi=None)
-                narrow.append(None)
+                s.update(lo=None, hi=None, accuracy=min(4 * s["accuracy"], MAX_ACCURACY))
                 continue
-            (small if int(row[f"{c}__nd"]) <= collect_limit else narrow).append(c)
+            (small if int(row[f"{c}__nd"]) <= max(collect_limit, LEAST_COLLECTED) else narrow).append(c)
         if small:
             stacked = vals.select(
                 F.inline(
@@ -109,26 +109,25 @@ def exact_medians(
             for c in small:
                 s = state.pop(c)
                 result[c] = _middle(sorted(per[c]), s["k1"] - s["below"], s["k2"] - s["below"])
-        pending = [c for c in narrow if c is not None]
-        if pending:
+        if narrow:
             aggs = []
-            for c in pending:
+            for c in narrow:
                 s = state[c]
                 n_in = max(s["in"], 1)
-                slack = 4.0 / accuracy
+                slack = 4.0 / s["accuracy"]
                 p1 = max(0.0, (s["k1"] - s["below"]) / n_in - slack)
                 p2 = min(1.0, (s["k2"] - s["below"] + 1) / n_in + slack)
                 aggs.append(
                     F.percentile_approx(
-                        F.when(_in(c, s["lo"], s["hi"]), F.col(c)), [p1, p2], accuracy
+                        F.when(_in(c, s["lo"], s["hi"]), F.col(c)), [p1, p2], s["accuracy"]
                     ).alias(c)
                 )
             row = vals.agg(*aggs).first()
-            for c in pending:
-                lo, hi = row[c]
-                state[c].update(lo=float(lo), hi=float(hi))
-    if state:
-        raise RuntimeError(f"median bracket did not converge for {sorted(state)}")
+            for c in narrow:
+                s, (lo, hi) = state[c], map(float, row[c])
+                if s["drawn"] == (lo, hi):
+                    s["accuracy"] = min(4 * s["accuracy"], MAX_ACCURACY)
+                s.update(lo=lo, hi=hi, drawn=(lo, hi))
     return result
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from equiscope.functions.quantiles import exact_medians
 from equiscope.operators import features, prepare
 from equiscope.plans import loans
 from equiscope.plans.audit import AuditSpec
@@ -58,3 +59,8 @@ def test_selected_features_come_from_the_table(spark, small_dir):
 def test_payloads_are_parsed_strictly(spark, payload, records):
     good, bad = parse_payloads(spark.createDataFrame([(1, payload)], "request_id long, payload string"))
     assert (good.count(), bad.count()) == (records, int(records == 0))
+
+
+def test_exact_median_with_coarse_brackets(spark):
+    df = spark.range(5000).selectExpr("CAST(id * id AS DOUBLE) AS x", "CAST(id % 7 AS DOUBLE) AS y")
+    assert exact_medians(df, ["x", "y"], collect_limit=20, accuracy=4) == {"x": (2499**2 + 2500**2) / 2, "y": 3.0}
