@@ -8,10 +8,14 @@
   with one indicator per training category in code-point order; a value not
   seen in training encodes as all zeros.
 
-The fitted statistics become literals in a ``SQLTransformer`` followed by a
-``VectorAssembler``, so the preprocessing is a stock ``PipelineModel``
-stage list that saves, loads and scores anywhere, in batch or streaming.
-Numerics come first in the vector, then the one-hot blocks.
+The fitted fill values and scales become literals in a ``SQLTransformer``, one
+expression per feature. ``StringIndexerModel`` stages and a ``OneHotEncoderModel``
+then encode the categories, and a ``VectorAssembler`` joins everything, so the
+preprocessing is a stock ``PipelineModel`` stage list that saves, loads and
+scores anywhere, in batch or streaming. Numerics come first in the vector,
+then the one-hot blocks. Vectors are sparse where that is smaller, so a feature
+may have very many categories: the driver holds their names, as it holds the
+model's coefficients.
 
 Fitting takes one pass for the category counts (a distributed aggregate of
 (feature, value) pairs, of which only the bounded vocabulary reaches the
@@ -24,9 +28,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equiscope.functions.columns import as_text, nan_to_null
@@ -116,35 +120,43 @@ def _num(x: float) -> str:
 
 
 def transform_sql(stats: FeatureStats, prefix: str = "__f") -> str:
-    """SELECT that adds one double column per vector slot."""
+    """SELECT that adds every feature filled and scaled: ``<prefix>0``, ``<prefix>1``, ..."""
     exprs = []
-    for i, c in enumerate(stats.numeric):
+    for c in stats.numeric:
         x = f"CAST({_q(c)} AS DOUBLE)"
         filled = f"coalesce(CASE WHEN isnan({x}) THEN NULL ELSE {x} END, {_num(stats.medians[c])})"
-        exprs.append(f"({filled} - {_num(stats.means[c])}) / {_num(stats.stds[c])} AS {prefix}{i}")
-    k = len(stats.numeric)
+        exprs.append(f"({filled} - {_num(stats.means[c])}) / {_num(stats.stds[c])}")
     for c in stats.categorical:
         mode = "NULL" if stats.modes[c] is None else _s(stats.modes[c])
-        filled = f"coalesce(CAST({_q(c)} AS STRING), {mode})"
-        for v in stats.vocab[c]:
-            exprs.append(f"CASE WHEN {filled} = {_s(v)} THEN 1.0D ELSE 0.0D END AS {prefix}{k}")
-            k += 1
-    if not exprs:
-        raise ValueError("no feature slot to build")
-    return "SELECT *, " + ", ".join(exprs) + " FROM __THIS__"
+        # Category names may not be empty, but values may.
+        exprs.append(f"concat('=', coalesce(CAST({_q(c)} AS STRING), {mode}))")
+    return "SELECT *, " + ", ".join(f"{x} AS {prefix}{i}" for i, x in enumerate(exprs)) + " FROM __THIS__"
 
 
 def preprocessing_stages(stats: FeatureStats, output: str = "features", prefix: str = "__f") -> list[Transformer]:
     """Stock stages that add the feature vector ``output``.
 
-    The per-slot helper columns (``<prefix><i>``) stay in the output;
+    Helper columns whose names begin with ``prefix`` stay in the output;
     callers select the columns they keep.
     """
-    slots = [f"{prefix}{i}" for i in range(len(stats.names))]
-    return [
-        SQLTransformer(statement=transform_sql(stats, prefix)),
-        VectorAssembler(inputCols=slots, outputCol=output, handleInvalid="error"),
-    ]
+    if not stats.names:
+        raise ValueError("no feature slot to build")
+    slots = [f"{prefix}{i}" for i in range(len(stats.numeric))]
+    places = {c: f"{prefix}{i}" for i, c in enumerate(stats.categorical, len(slots)) if stats.vocab[c]}
+    stages = [SQLTransformer(statement=transform_sql(stats, prefix))]
+    if places:
+        # Unseen and missing values get an index of their own, which the encoder leaves out.
+        stages += [
+            StringIndexerModel.from_labels([f"={v}" for v in stats.vocab[c]], text, f"{text}_at", handleInvalid="keep")
+            for c, text in places.items()
+        ]
+        # The encoder takes the sizes from the columns' metadata and needs no rows.
+        schema = ", ".join(f"{text} string" for text in places.values())
+        no_rows = PipelineModel(stages[1:]).transform(SparkSession.active().createDataFrame([], schema))
+        numbered, blocks = ([f"{text}_{kind}" for text in places.values()] for kind in ("at", "is"))
+        stages.append(OneHotEncoder(inputCols=numbered, outputCols=blocks, dropLast=True).fit(no_rows))
+        slots += blocks
+    return [*stages, VectorAssembler(inputCols=slots, outputCol=output, handleInvalid="error")]
 
 
 def filled_numeric(stats: FeatureStats) -> list:
