@@ -6,8 +6,7 @@ column is a feature. These helpers check the roles against the table,
 resolve how the outcome becomes a 0/1 label, and derive the feature list.
 
 Outcome values are read with a distributed ``distinct``; only the distinct
-values reach the driver, and their number is capped so that a mistaken
-choice of a free-text or id column as the target fails clearly.
+values reach the driver.
 """
 
 from __future__ import annotations
@@ -50,10 +49,10 @@ def drop_incomplete(df: DataFrame, target: str, sensitive: str | Sequence[str])
     return kept
 
 
-def distinct_outcomes(df: DataFrame, target: str) -> list:
-    """Distinct non-NULL outcome values (typed), sorted by value."""
+def distinct_outcomes(df: DataFrame, target: str) -> list[str]:
+    """Texts of the distinct non-NULL outcome values, in the order of the values."""
     values = df.select(F.col(target).alias("v")).filter(F.col("v").isNotNull()).distinct()
-    return sorted(r["v"] for r in values.collect())
+    return [r["text"] for r in values.orderBy("v").select(as_text("v").alias("text")).collect()]
 
 
 def outcome_values(df: DataFrame, target: str, least: int = 2) -> DataFrame:
@@ -121,7 +120,7 @@ class TargetConfig:
 def resolve_target(
     values: Sequence, positive: str | None = None, negative: str | None = None
 ) -> TargetConfig:
-    """Resolve the 0/1 encoding from the distinct outcome values.
+    """Resolve the 0/1 encoding from the distinct outcome values, given in ascending order.
 
     * No positive named (``native_binary``): exactly two values must exist;
       the higher (numeric order for numbers, code-point order for text) is 1.
@@ -131,14 +130,14 @@ def resolve_target(
       value, else ``Other``; a name equal to the positive becomes
       ``Not <positive>``.
     """
-    typed = sorted(values)
-    texts = sorted({str_of(v) for v in typed})
+    ordered = [str_of(v) for v in values]
+    texts = sorted(set(ordered))
     if positive is None or str(positive) == "":
         if len(texts) != 2:
             raise RoleError(
                 f"without a positive label the outcome must have exactly two values, found {texts}"
             )
-        low, high = str_of(typed[0]), str_of(typed[-1])
+        low, high = ordered[0], ordered[-1]
         return TargetConfig("native_binary", high, low, [low], texts)
     pos = str(positive)
     if pos not in texts:

@@ -139,6 +139,24 @@ def categorical_profile(df: DataFrame, features: Sequence[str], top: int = TOP_C
     )
 
 
+def feature_profiles(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> list[dict]:
+    """What an input form needs to know about each feature: its type and default, the range of
+    a numeric one, and the most frequent values of another."""
+    found = []
+    if numeric:
+        found = [r.asDict() | {"values": []} for r in numeric_profile(df, numeric).collect()]
+    top: dict[str, list[str]] = {c: [] for c in categorical}
+    if categorical:
+        for r in categorical_profile(df, categorical).orderBy("feature", "rank").collect():
+            top[r["feature"]].append(r["value"])
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return found + [
+        {"feature": c, "dtype": "bool" if isinstance(types[c], T.BooleanType) else "string",
+         "default": values[0] if values else "", "min": None, "max": None, "values": values}
+        for c, values in top.items()
+    ]
+
+
 def quick_profile(
     df: DataFrame, target: str, sensitive: str, second: str, approximate: bool = False,
     rsd: float = 0.01,

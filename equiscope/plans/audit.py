@@ -1,13 +1,13 @@
 """End-to-end fairness audit of one binary decision.
 
-Given a source table and an audit specification (outcome column, positive
+Given decision rows and an audit specification (outcome column, positive
 and negative labels, protected column, optional intersectional columns,
 features, mitigation, hold-out share, seed, thresholds), the audit:
 
-1. keeps the current state of each record, drops rows missing the outcome
-   or the protected value, and resolves the 0/1 target;
-2. writes the prepared rows (key, group, label, features) as a table, which
-   cuts the lineage and fixes the input of every later step;
+1. drops rows missing the outcome and, unless they are to count as the group
+   ``Unknown``, those missing the protected value;
+2. writes key, group, outcome and features as a table, which cuts the lineage
+   and fixes the input of every later step, and resolves the 0/1 target;
 3. splits them with an exact-size seeded split stratified by label;
 4. fits preprocessing and a baseline logistic regression on the training
    rows, and a mitigated model on reweighted or resampled training rows;
@@ -17,8 +17,9 @@ features, mitigation, hold-out share, seed, thresholds), the audit:
    scores the risk and derives warnings, insights and recommendations;
 7. writes a nested JSON report and saves the mitigated model as a bundle.
 
-Outputs go under ``out_root/<audit_id>/`` as committed versions, so a rerun
-replaces them for every reader without deleting anything.
+All outputs of a run lie in one folder, committed when everything in it is
+written. A rerun so replaces them for every reader without deleting anything,
+and nobody reads parts of two runs.
 
 Quirks kept on purpose: the dataset profile and imbalance flags use all
 kept rows, metrics use the held-out rows, feature importance comes from the
@@ -34,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from equiscope.functions.columns import as_text, intersectional_key
+from equiscope.functions.columns import as_text, intersectional_key, normalize_group
 from equiscope.functions.workspace import join_path
 from equiscope.operators import compare as C
 from equiscope.operators import features as FE
@@ -47,16 +48,24 @@ from equiscope.operators import risk as R
 from equiscope.operators.thresholds import DEFAULT_GRID, best_threshold, sweep
 from equiscope.plans.common import current, hiring
 from equiscope.sources.bundle import save_bundle
-from equiscope.sources.versioned import read_latest, write_version
+from equiscope.sources.versioned import commit, data_path, new_version
 
 # Key columns of each source table.
 SOURCE_KEYS = {"loan_applications": ["application_id"], "hiring_decisions": ["candidate_id", "requisition_id"]}
 
+# Columns that the audit adds to the features of a row.
+OWN_COLUMNS = {"grp", "outcome", "label", "side", "weight", "draw"}
+
 
 @dataclass
 class AuditSpec:
+    """Column roles and settings of an audit.
+
+    ``keep_unknown`` keeps rows without a protected value, as the group ``Unknown``.
+    """
+
     audit_id: str
-    source_table: str
+    source_table: str | None
     target_column: str
     sensitive_column: str
     feature_columns: list[str]
@@ -69,6 +78,7 @@ class AuditSpec:
     top_features: int = 10
     thresholds: list[float] | None = None
     model_version: str | None = None
+    keep_unknown: bool = False
 
     @classmethod
     def from_row(cls, row: dict) -> AuditSpec:
@@ -84,13 +94,14 @@ class SpecError(ValueError):
     """An audit specification does not fit its source table."""
 
 
-def source_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Source rows: current loan applications or de-duplicated hiring rows."""
-    if name == "loan_applications":
-        return current(spark, base_dir)
-    if name == "hiring_decisions":
+def source_table(spark: SparkSession, base_dir: str, spec: AuditSpec) -> DataFrame:
+    """The spec's columns of current loan applications or de-duplicated hiring rows."""
+    if spec.source_table == "loan_applications":
+        roles = [spec.target_column, spec.sensitive_column, *(spec.intersectional_columns or []), *spec.feature_columns]
+        return current(spark, base_dir, roles)
+    if spec.source_table == "hiring_decisions":
         return hiring(spark, base_dir)
-    raise SpecError(f"unknown source table {name!r}")
+    raise SpecError(f"unknown source table {spec.source_table!r}")
 
 
 @dataclass
@@ -117,29 +128,41 @@ def validate(df: DataFrame, spec: AuditSpec) -> tuple[list[str], list[tuple[str,
         feats = P.select_features(df.schema, spec.feature_columns, excluded)
     except P.RoleError as exc:
         raise SpecError(str(exc)) from exc
+    clashing = OWN_COLUMNS.intersection(f for f, _ in feats)
+    if clashing:
+        raise SpecError(f"rename feature(s) {sorted(clashing)}: the audit uses these names itself")
     return groups, feats
 
 
-def prepare(spark: SparkSession, base_dir: str, spec: AuditSpec, out: str) -> Prepared:
-    src = source_table(spark, base_dir, spec.source_table)
-    groups, feats = validate(src, spec)
-    keys = SOURCE_KEYS[spec.source_table]
-    kept = P.drop_incomplete(src, spec.target_column, spec.sensitive_column)
-    config = P.resolve_target(
-        P.distinct_outcomes(kept, spec.target_column), spec.positive_label, spec.negative_label
-    )
-    grp = intersectional_key(groups) if spec.intersectional_columns else as_text(spec.sensitive_column)
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to the new folder ``path`` and read back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def prepare(source: DataFrame, keys: list[str], spec: AuditSpec, out: str) -> Prepared:
+    """Write the rows that the audit keeps, in the columns that it needs, and resolve the target.
+
+    Without ``keys``, rows are told apart by a hash of what is written of them.
+    """
+    groups, feats = validate(source, spec)
     numeric = [f for f, k in feats if k == "numeric"]
     categorical = [f for f, k in feats if k == "categorical"]
-    rows = kept.select(
-        *keys,
-        grp.alias("grp"),
-        P.target_label(spec.target_column, config).alias("label"),
-        *numeric,
-        *[as_text(c).alias(c) for c in categorical],
+    present = [spec.target_column] if spec.keep_unknown else [spec.target_column, spec.sensitive_column]
+    grp = intersectional_key(groups) if spec.intersectional_columns else normalize_group(spec.sensitive_column)
+    kept = source.dropna(subset=present).select(
+        *[F.col(k).alias(f"key_{i}") for i, k in enumerate(keys)],
+        grp.alias("grp"), F.col(spec.target_column).alias("outcome"), *numeric, *categorical,
     )
-    path = write_version(rows, join_path(out, "prepared"))
-    return Prepared(spark.read.parquet(path), keys, config, groups, numeric, categorical)
+    if not keys:
+        kept = kept.withColumn("key_0", F.xxhash64(*kept.columns))
+    rows = written(kept, join_path(out, "prepared"))
+    values = P.distinct_outcomes(rows, "outcome")
+    if not values:
+        raise P.RoleError(f"no row has {' and '.join(map(repr, present))} present")
+    config = P.resolve_target(values, spec.positive_label, spec.negative_label)
+    rows = rows.withColumn("label", P.target_label("outcome", config))
+    return Prepared(rows, [f"key_{i}" for i in range(max(1, len(keys)))], config, groups, numeric, categorical)
 
 
 def stage_rows(scored: DataFrame, threshold_after: float = 0.5) -> DataFrame:
@@ -149,21 +172,32 @@ def stage_rows(scored: DataFrame, threshold_after: float = 0.5) -> DataFrame:
     return before.unionByName(after)
 
 
-def run_audit(spark: SparkSession, base_dir: str, spec: AuditSpec, out_root: str) -> dict:
-    """Run one audit; returns a dict of result DataFrames and the summary row."""
-    out = join_path(out_root, spec.audit_id)
-    prep = prepare(spark, base_dir, spec, out)
+def run_audit(spark: SparkSession, base_dir: str, spec: AuditSpec, out_root: str, info: dict | None = None) -> dict:
+    """Audit one of the known tables; see :func:`audit_rows`."""
+    source = source_table(spark, base_dir, spec)
+    return audit_rows(source, SOURCE_KEYS[spec.source_table], spec, join_path(out_root, spec.audit_id), info)
+
+
+def audit_rows(source: DataFrame, keys: list[str], spec: AuditSpec, base: str, info: dict | None = None) -> dict:
+    """Audit the rows of any table, each told apart by ``keys``.
+
+    Commits the run under ``base`` with ``info``. Returns a dict of result
+    DataFrames, the ``metadata`` of the saved model and the run's ``path``.
+    """
+    spark = source.sparkSession
+    version = new_version()
+    out = data_path(base, version)
+    prep = prepare(source, keys, spec, out)
     rows = prep.rows
     overview = rows.agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct("grp").alias("group_count"),
         F.sum("label").alias("positive_count"),
     ).first()
-    split_path = write_version(
-        MI.stratified_split(rows, prep.keys, "label", float(spec.test_size), int(spec.random_state)),
+    split = written(
+        MI.stratified_split(rows.drop("outcome"), prep.keys, "label", float(spec.test_size), int(spec.random_state)),
         join_path(out, "split"),
     )
-    split = spark.read.parquet(split_path)
     train = split.filter(F.col("side") == "train").drop("side")
     test = split.filter(F.col("side") == "test").drop("side")
 
@@ -172,15 +206,13 @@ def run_audit(spark: SparkSession, base_dir: str, spec: AuditSpec, out_root: str
     if spec.mitigation == "reweighting":
         mitigated = MO.train_logistic(MI.reweight(train), stats, weight="weight", tag="m")
     else:
-        drawn = MI.resample(train, prep.keys, seed=int(spec.random_state))
-        drawn_path = write_version(drawn, join_path(out, "resampled"))
-        drawn = spark.read.parquet(drawn_path)
+        drawn = written(MI.resample(train, prep.keys, seed=int(spec.random_state)), join_path(out, "resampled"))
         mitigated = MO.train_logistic(
             drawn, FE.fit_statistics(drawn, prep.numeric, prep.categorical), tag="m"
         )
 
     both = mitigated.pipeline.transform(baseline.pipeline.transform(test))
-    scored_path = write_version(
+    scored = written(
         both.select(
             *prep.keys, "grp", "label",
             MO.positive_probability(baseline).alias("p_before"),
@@ -188,7 +220,6 @@ def run_audit(spark: SparkSession, base_dir: str, spec: AuditSpec, out_root: str
         ),
         join_path(out, "scored"),
     )
-    scored = spark.read.parquet(scored_path)
 
     conf = M.confusion(stage_rows(scored), ["stage"])
     summary = M.summarize(conf, ["stage"])
@@ -255,11 +286,12 @@ def run_audit(spark: SparkSession, base_dir: str, spec: AuditSpec, out_root: str
         "raw_importance": top_raw,
         "coefficients": coefs,
         "distribution": Q.group_distribution(rows),
+        "outcomes": Q.target_distribution(rows, "outcome"),
         "imbalance": flags,
         "scored": scored,
     }
     report = build_report(spark, spec, prep, tables)
-    write_version(report.coalesce(1), join_path(out, "report"), fmt="json", ignoreNullFields="false")
+    report.coalesce(1).write.option("ignoreNullFields", "false").json(join_path(out, "report"))
     metadata = {
         "target_column": spec.target_column,
         "sensitive_columns": list(prep.group_cols),
@@ -271,12 +303,12 @@ def run_audit(spark: SparkSession, base_dir: str, spec: AuditSpec, out_root: str
         "negative_label": prep.config.negative_label,
         "mitigation_method": spec.mitigation,
         "probability_column": mitigated.probability_col,
-        "feature_profile": mitigated.stats.to_dict(),
+        "feature_profile": Q.feature_profiles(rows, prep.numeric, prep.categorical),
     }
-    save_bundle(spark, mitigated.pipeline, metadata, join_path(out, "bundle"))
+    save_bundle(spark, mitigated.pipeline, metadata, out)
+    commit(spark, base, version, info)
     risk.unpersist()
-    tables["metadata"] = metadata
-    return tables
+    return tables | {"metadata": metadata, "path": out}
 
 
 RESULT_SCHEMA = T.StructType(
@@ -358,14 +390,10 @@ def build_report(spark: SparkSession, spec: AuditSpec, prep: Prepared, t: dict)
         _nest(t["importance"], "feature_importance", ["rank"]),
         _nest(t["raw_importance"], "raw_feature_importance", ["rank"]),
         _nest(t["distribution"], "group_distribution", ["grp"]),
+        _nest(t["outcomes"], "outcome_distribution", ["label"]),
         t["imbalance"].select(F.struct(*t["imbalance"].columns).alias("imbalance")),
     ]
     report = head.withColumn("_one", F.lit(1))
     for p in parts:
         report = report.join(p.withColumn("_one", F.lit(1)), "_one")
     return report.drop("_one")
-
-
-def audit_outputs(spark: SparkSession, out_root: str, audit_id: str, part: str, fmt: str = "parquet") -> DataFrame:
-    """The latest committed output ``part`` of an audit."""
-    return read_latest(spark, join_path(out_root, audit_id, part), fmt)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from dataclasses import asdict
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,11 @@ from pyspark.sql import types as T
 from equiscope.functions.workspace import job_dir, join_path
 from equiscope.operators import compare as C
 from equiscope.operators import metrics as M
-from equiscope.operators import profile as Q
 from equiscope.operators import risk as R
-from equiscope.plans.audit import AUDIT_COLUMNS, AuditSpec, SpecError, audit_outputs, run_audit, stage_rows
+from equiscope.plans.audit import AUDIT_COLUMNS, AuditSpec, SpecError, run_audit, stage_rows
 from equiscope.plans.common import audit_spec, table
 from equiscope.plans.stored import scored
-from equiscope.sources.bundle import BundleError, latest_path, load_bundle, read_metadata
+from equiscope.sources.bundle import BundleError, load_bundle, read_metadata
 from equiscope.sources.tables import table_path
 from equiscope.sources.versioned import commit, commits, new_version
 
@@ -34,9 +34,32 @@ def audits_root(spark: SparkSession, base_dir: str) -> str:
 
 
 def audit_by_id(spark: SparkSession, base_dir: str, audit_id: str, out_root: str | None = None) -> DataFrame:
+    return fresh_audit(spark, base_dir, audit_id, out_root)["summary"]
+
+
+def fresh_audit(spark: SparkSession, base_dir: str, audit_id: str, out_root: str | None = None) -> dict:
+    """Run a configured audit now; its commit says which spec and files it is of."""
     spec = AuditSpec.from_row(audit_spec(spark, base_dir, audit_id))
-    tables = run_audit(spark, base_dir, spec, out_root or audits_root(spark, base_dir))
-    return tables["summary"]
+    info = {"inputs": audit_inputs(spark, base_dir, spec)}
+    return run_audit(spark, base_dir, spec, out_root or audits_root(spark, base_dir), info)
+
+
+def audit_inputs(spark: SparkSession, base_dir: str, spec: AuditSpec) -> str:
+    """A digest of a spec and the files of its table, other as soon as either changes."""
+    content = json.dumps([asdict(spec), files_digest(spark, base_dir, spec.source_table)], sort_keys=True, default=str)
+    return hashlib.sha256(content.encode()).hexdigest()
+
+
+def saved_audit(spark: SparkSession, base_dir: str, audit_id: str = "audit-001") -> str:
+    """The folder with the newest run of an audit, model bundle included.
+
+    Runs of another spec or of older files don't count. If there is none, the audit runs now.
+    """
+    spec = AuditSpec.from_row(audit_spec(spark, base_dir, audit_id))
+    inputs = audit_inputs(spark, base_dir, spec)
+    runs = commits(spark, join_path(audits_root(spark, base_dir), audit_id))
+    fitting = [r["path"] for r in runs if r["info"].get("inputs") == inputs]
+    return fitting[-1] if fitting else fresh_audit(spark, base_dir, audit_id)["path"]
 
 
 def fairness_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,33 +87,21 @@ def hiring_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit_by_id(spark, base_dir, "audit-010").select(*AUDIT_COLUMNS)
 
 
-def bundle_dir(spark: SparkSession, base_dir: str, audit_id: str = "audit-001") -> str:
-    """Bundle folder of an audit, running the audit first if it has none."""
-    root = audits_root(spark, base_dir)
-    path = join_path(root, audit_id, "bundle")
-    if latest_path(spark, path) is None:
-        audit_by_id(spark, base_dir, audit_id, root)
-    return path
-
-
 def audit_report_json(spark: SparkSession, base_dir: str, audit_id: str = "audit-001") -> DataFrame:
     """The nested JSON report of an audit, read back from its file."""
-    root = audits_root(spark, base_dir)
-    audit_by_id(spark, base_dir, audit_id, root)
-    return audit_outputs(spark, root, audit_id, "report", fmt="json")
+    return spark.read.json(join_path(fresh_audit(spark, base_dir, audit_id)["path"], "report"))
 
 
 def model_bundle_metadata(spark: SparkSession, base_dir: str, audit_id: str = "audit-001") -> DataFrame:
     """The metadata saved with an audit's model bundle, read back."""
-    path = bundle_dir(spark, base_dir, audit_id)
+    path = saved_audit(spark, base_dir, audit_id)
     load_bundle(spark, path)
     return read_metadata(spark, path)
 
 
 def audit_threshold_curve(spark: SparkSession, base_dir: str, audit_id: str = "audit-001") -> DataFrame:
     """The threshold sweep in the report of a saved audit, with its best threshold marked."""
-    bundle_dir(spark, base_dir, audit_id)
-    report = audit_outputs(spark, audits_root(spark, base_dir), audit_id, "report", fmt="json")
+    report = spark.read.json(join_path(saved_audit(spark, base_dir, audit_id), "report"))
     points = report.select(F.explode("threshold_sweep").alias("p"), F.col("best_threshold.threshold").alias("best"))
     return points.select(
         *[F.col(f"p.{c}").cast("double").alias(c)
@@ -103,10 +114,9 @@ def trained_audit_at_threshold(spark: SparkSession, base_dir: str, threshold: fl
                                audit_id: str = "audit-001") -> DataFrame:
     """Group rates and risk of a saved audit's mitigated model at another
     threshold, from its held-out scores; nothing is trained again."""
-    bundle_dir(spark, base_dir, audit_id)
-    root = audits_root(spark, base_dir)
-    conf = M.confusion(stage_rows(audit_outputs(spark, root, audit_id, "scored"), threshold), ["stage"])
-    flags = Q.imbalance(audit_outputs(spark, root, audit_id, "prepared"), 0)
+    path = saved_audit(spark, base_dir, audit_id)
+    conf = M.confusion(stage_rows(spark.read.parquet(join_path(path, "scored")), threshold), ["stage"])
+    flags = spark.read.json(join_path(path, "report")).select("imbalance.*")
     one = F.lit(1).alias("_one")
     assess = C.stage_wide(M.summarize(conf, ["stage"])).select("*", one).join(
         flags.select("group_imbalanced", "target_imbalanced", one), "_one"

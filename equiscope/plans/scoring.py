@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from equiscope.functions.workspace import job_dir, join_path
 from equiscope.operators.scoring import PREDICTION_COLUMNS, score_with_bundle
-from equiscope.plans.audits import bundle_dir
+from equiscope.plans.audits import saved_audit
 from equiscope.plans.common import current, table
 from equiscope.sources.bundle import load_bundle
 from equiscope.sources.csv_io import read_csv, write_csv
 from equiscope.sources.json_records import parse_payloads
 from equiscope.sources.tables import LOAN_APPLICATIONS
-from equiscope.sources.versioned import commit, data_path, new_version, write_version
+from equiscope.sources.versioned import commit, data_path, new_version, read_latest, write_version
+from equiscope.streaming.jobs import quarantined_requests, run_score_requests
 
 
 def scan_csv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,14 +38,16 @@ def scan_json_records(spark: SparkSession, base_dir: str, out_dir: str | None =
     return records
 
 
-def score_requests_batch(spark: SparkSession, base_dir: str, audit_id: str = "audit-001",
+def score_requests_batch(spark: SparkSession, base_dir: str, bundle: str | None = None,
                          out_dir: str | None = None) -> DataFrame:
-    """Score every record of the scoring requests with the audit's bundle.
+    """Score every record of the scoring requests with a saved model bundle.
 
+    ``bundle`` is the bundle's folder; the job fails if its model or metadata
+    is missing. By default it is that of the loan audit of the present tables.
     Requests that do not parse or whose record lacks a feature key are
     quarantined whole, with the reason.
     """
-    model, meta = load_bundle(spark, bundle_dir(spark, base_dir, audit_id))
+    model, meta = load_bundle(spark, bundle or saved_audit(spark, base_dir))
     records, quarantine = parse_payloads(
         table(spark, base_dir, "score_requests"), required=meta["feature_columns"]
     )
@@ -52,11 +55,22 @@ def score_requests_batch(spark: SparkSession, base_dir: str, audit_id: str = "au
     return score_with_bundle(model, meta, records, ["request_id", "record_index"])
 
 
-def score_pending_applications(spark: SparkSession, base_dir: str, audit_id: str = "audit-001",
+def scored_requests_quarantine(spark: SparkSession, base_dir: str, bundle: str | None = None) -> DataFrame:
+    """What the batch scorer and the streaming scorer put in quarantine, and why."""
+    path = bundle or saved_audit(spark, base_dir)
+    out = job_dir(spark, "score_requests", new_version())
+    score_requests_batch(spark, base_dir, path, out)
+    batch = read_latest(spark, join_path(out, "quarantine"))
+    run_score_requests(spark, base_dir, path)
+    stream = quarantined_requests(spark, base_dir)
+    return batch.select(F.lit("batch").alias("scorer"), "*").unionByName(stream.select(F.lit("stream").alias("scorer"), "*"))
+
+
+def score_pending_applications(spark: SparkSession, base_dir: str, bundle: str | None = None,
                                out_dir: str | None = None) -> DataFrame:
     """Score undecided current applications and write the predictions as
     headed CSV next to the input columns."""
-    model, meta = load_bundle(spark, bundle_dir(spark, base_dir, audit_id))
+    model, meta = load_bundle(spark, bundle or saved_audit(spark, base_dir))
     pending = current(spark, base_dir).filter(F.col(meta["target_column"]).isNull())
     scored = score_with_bundle(model, meta, pending)
     out = out_dir or job_dir(spark, "pending_predictions")

@@ -1,23 +1,22 @@
 """Model bundles: a fitted pipeline saved next to the metadata needed to
 score new rows later (column roles, features, target mapping, method).
 
-A bundle is a committed version under its base folder (see
-:mod:`equiscope.sources.versioned`) holding ``model/`` (Spark ML
-persistence) and ``metadata/`` (one JSON record). Both work on any
-Hadoop-compatible file system; loading fails when either part is missing.
+A bundle is a folder holding ``model/`` (Spark ML persistence) and
+``metadata/`` (one JSON record), part of the outputs of the audit that trained
+it. Both work on any Hadoop-compatible file system; loading fails when either
+part is missing.
 """
 
 from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import types as T
 
 from equiscope.functions.workspace import join_path
-from equiscope.sources.versioned import commit, data_path, latest_path, new_version
 
 METADATA = T.StructType(
     [
@@ -49,39 +48,27 @@ def metadata_frame(spark: SparkSession, metadata: dict) -> DataFrame:
     return spark.createDataFrame([row], METADATA)
 
 
-def save_bundle(spark: SparkSession, model: PipelineModel, metadata: dict, base: str) -> str:
-    """Save model and metadata as a new committed bundle version."""
-    version = new_version()
-    path = data_path(base, version)
+def save_bundle(spark: SparkSession, model: PipelineModel, metadata: dict, path: str) -> None:
+    """Save model and metadata in the new folder ``path``."""
     model.write().save(join_path(path, "model"))
     metadata_frame(spark, metadata).coalesce(1).write.mode("errorifexists").json(join_path(path, "metadata"))
-    commit(spark, base, version, {"kind": "model_bundle"})
-    return path
 
 
-def load_bundle(spark: SparkSession, base: str) -> tuple[PipelineModel, dict]:
-    """The latest committed bundle: ``(pipeline, metadata)``."""
-    path = latest_path(spark, base)
-    if path is None:
-        raise BundleError(f"no model bundle under {base}")
+def load_bundle(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
+    """The pipeline and the metadata saved in the folder ``path``."""
     try:
         model = PipelineModel.load(join_path(path, "model"))
     except Exception as exc:
         raise BundleError(f"model missing from bundle {path}: {exc}") from exc
     try:
         rows = spark.read.schema(METADATA).json(join_path(path, "metadata")).collect()
-    except Exception as exc:
+    except AnalysisException as exc:
         raise BundleError(f"metadata missing from bundle {path}: {exc}") from exc
     if not rows:
         raise BundleError(f"metadata missing from bundle {path}")
-    return model, rows[0].asDict(recursive=True)
+    found = rows[0].asDict(recursive=True)
+    return model, found | {"feature_profile": json.loads(found["feature_profile"] or "[]")}
 
 
-def read_metadata(spark: SparkSession, base: str) -> DataFrame:
-    path = latest_path(spark, base)
-    if path is None:
-        raise BundleError(f"no model bundle under {base}")
+def read_metadata(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(METADATA).json(join_path(path, "metadata")).select(*METADATA_COLUMNS)
-
-
-

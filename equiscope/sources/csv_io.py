@@ -4,8 +4,9 @@ RFC 4180 quoting (fields quoted when needed, quotes doubled), NULL written as an
 unquoted empty field and an empty string as ``""``, NaN as ``NaN``,
 timestamps as ISO-8601 with microseconds and offset, no trimming of
 spaces, and multi-line reading so text with newlines, tabs, commas and
-quotes comes back unchanged. Reading takes a declared schema, never an
-inferred one.
+quotes comes back unchanged. :func:`read_csv` takes a declared schema. For
+files whose columns nobody has declared, :func:`read_delivered` infers types or
+leaves all values as text.
 """
 
 from __future__ import annotations
@@ -59,14 +60,26 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV with a declared schema; malformed rows fail the job."""
-    raw = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+def _with_empty_text(raw: DataFrame) -> DataFrame:
     return raw.select(
         *[
-            F.when(F.col(f.name) == EMPTY_TOKEN, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            F.when(raw[_quoted(f.name)] == EMPTY_TOKEN, F.lit("")).otherwise(raw[_quoted(f.name)]).alias(f.name)
             if isinstance(f.dataType, T.StringType)
-            else F.col(f.name)
-            for f in schema.fields
+            else raw[_quoted(f.name)]
+            for f in raw.schema.fields
         ]
     )
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read headed CSV with a declared schema; malformed rows fail the job."""
+    return _with_empty_text(spark.read.options(**READ_OPTIONS).schema(schema).csv(path))
+
+
+def read_delivered(spark: SparkSession, path: str, typed: bool = True) -> DataFrame:
+    """Read headed CSV of unknown columns, with inferred types or all as text."""
+    return _with_empty_text(spark.read.options(**READ_OPTIONS).option("inferSchema", typed).csv(path))

@@ -1,14 +1,19 @@
 """Applicant records from JSON scoring payloads.
 
 A payload (surrounding white space ignored) is one JSON object, which is
-one record, or an array of objects, one record per element in order. A
-payload that is not valid JSON, or not an object or an array of objects,
-yields no record and a quarantine row with the reason.
+one record, or an array of objects, one record per element in order. Any
+other payload, and one whose record lacks a required feature key, yields no
+record but a quarantine row with one of these reasons, the first that applies:
 
-Parsing is built-in ``from_json`` (JVM side, no Python per row): each
-record becomes a ``map<string,string>`` so that a number written as a string
-reads as that number, JSON null reads as NULL, and key presence can be told
-apart from a null value.
+* ``invalid_json``: it isn't exactly one valid JSON value;
+* ``not_records``: it is neither an object nor an array of objects;
+* ``missing_feature``: a record lacks a key, listed in ``missing_features``.
+  A null value isn't missing.
+
+Parsing is built-in ``from_json`` (JVM side, no Python per row), held to the
+JSON standard. Each record becomes a ``map<string,string>`` so that a number
+written as a string reads as that number, JSON null reads as NULL, and key
+presence can be told apart from a null value.
 """
 
 from __future__ import annotations
@@ -36,6 +41,8 @@ RECORD_FIELDS = T.StructType(
 )
 
 MAP = "map<string,string>"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+QUARANTINE = "reason string, missing_features array<string>"
 
 
 def _typed(text: Column, dtype: T.DataType) -> Column:
@@ -59,48 +66,37 @@ def parse_payloads(
 
     Returns ``(records, quarantine)``: records hold ``id_col``,
     ``record_index`` and one column per field; quarantine rows hold
-    ``id_col`` and ``reason``. With ``required`` keys, a request whose
-    record lacks one of them (absent, not merely null) is quarantined whole.
+    ``id_col``, ``reason`` and ``missing_features`` (in code-point order).
+    ``required`` keys must stand in every record of a request.
     """
     p = F.btrim(F.col(payload), F.lit(" \t\r\n"))
     # from_json stops after the first value; inside brackets, anything behind it shows.
-    one_value = (F.size(F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<string>")) == 1) & F.from_json(
-        F.concat(F.lit('{"v":'), p, F.lit("}")), MAP
-    ).isNotNull()
+    alone = F.size(F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<string>", STRICT)) == 1
+    inside = F.from_json(F.concat(F.lit('{"v":'), p, F.lit("}")), MAP, STRICT).isNotNull()
     first = F.substring(p, 1, 1)
-    as_object = F.from_json(p, MAP)
-    as_array = F.from_json(p, "array<string>")
-    elements = (
-        F.when(first == "{", F.when(as_object.isNotNull(), F.array(p)))
-        .when(first == "[", as_array)
+    # An element that is no object, even a text that looks like one, makes no map.
+    maps = F.when(first == "{", F.array(F.from_json(p, MAP, STRICT))).when(
+        first == "[", F.from_json(p, f"array<{MAP}>", STRICT)
     )
-    elements = F.when(one_value, elements)
-    parsed = requests.select(F.col(id_col), first.alias("_first"), elements.alias("_elems"))
-    maps = F.transform(
-        F.col("_elems"),
-        lambda e: F.when(F.substring(F.trim(e), 1, 1) == "{", F.from_json(e, MAP)),
+    parsed = requests.select(F.col(id_col), (alone & inside).alias("_valid"), maps.alias("_maps"))
+    records_only = F.coalesce(F.forall("_maps", lambda m: m.isNotNull()), F.lit(False))
+    lacking = [
+        F.when(F.exists("_maps", lambda m: ~F.map_contains_key(m, k)), F.lit(k)) for k in sorted(required)
+    ]
+    parsed = parsed.withColumn("_records", records_only).withColumn(
+        "_missing", F.when(F.col("_records"), F.array_compact(F.array(*lacking))) if lacking else F.lit(None)
     )
-    parsed = parsed.withColumn("_maps", maps)
-    not_objects = F.exists(F.col("_maps"), lambda m: m.isNull())
-    missing = F.array_distinct(
-        F.flatten(
-            F.transform(
-                F.col("_maps"),
-                lambda m: F.filter(
-                    F.array(*[F.lit(k) for k in required]), lambda k: ~F.map_contains_key(m, k)
-                ),
-            )
-        )
-    ) if required else F.array().cast("array<string>")
-    parsed = parsed.withColumn("_missing", missing)
     reason = (
-        F.when(~F.col("_first").isin("{", "["), F.lit("not a JSON object or array"))
-        .when(F.col("_elems").isNull(), F.lit("invalid JSON"))
-        .when(not_objects, F.lit("array element that is not an object"))
-        .when(F.size("_missing") > 0, F.concat(F.lit("record lacks feature key(s): "), F.array_join("_missing", ", ")))
+        F.when(~F.coalesce("_valid", F.lit(False)), F.lit("invalid_json"))
+        .when(~F.col("_records"), F.lit("not_records"))
+        .when(F.size("_missing") > 0, F.lit("missing_feature"))
     )
     parsed = parsed.withColumn("_reason", reason)
-    quarantine = parsed.filter(F.col("_reason").isNotNull()).select(id_col, F.col("_reason").alias("reason"))
+    none = F.array().cast("array<string>")
+    quarantine = parsed.filter(F.col("_reason").isNotNull()).select(
+        id_col, F.col("_reason").alias("reason"),
+        F.when(F.col("_reason") == "missing_feature", F.col("_missing")).otherwise(none).alias("missing_features"),
+    )
     good = parsed.filter(F.col("_reason").isNull()).select(id_col, F.posexplode("_maps").alias("record_index", "_m"))
     records = good.select(
         id_col,

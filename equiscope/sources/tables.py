@@ -113,6 +113,16 @@ AUDIT_SPECS = T.StructType(
     ]
 )
 
+# Audit specifications as users hand them in, unchecked.
+AUDIT_SUBMISSIONS = T.StructType(
+    [T.StructField("submission_id", T.LongType()), T.StructField("submitted_at", T.TimestampType())]
+    + [
+        AUDIT_SPECS[c]
+        for c in ("source_table", "target_column", "sensitive_column", "positive_label", "negative_label",
+                  "intersectional_columns", "feature_columns", "mitigation", "test_size", "thresholds", "model_version")
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "loan_applications": LOAN_APPLICATIONS,
     "model_scores": MODEL_SCORES,
@@ -120,6 +130,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "score_requests": SCORE_REQUESTS,
     "branches": BRANCHES,
     "audit_specs": AUDIT_SPECS,
+    "audit_submissions": AUDIT_SUBMISSIONS,
 }
 
 # Timestamps with and without a zone are both instants once read.
@@ -134,6 +145,15 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Each holds the values of all before it, but for the digits a double drops from a huge bigint.
+_WIDENING = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
+
+
+def _widens(have: T.DataType, want: T.DataType) -> bool:
+    kinds = type(have), type(want)
+    return all(k in _WIDENING for k in kinds) and _WIDENING.index(kinds[0]) <= _WIDENING.index(kinds[1])
+
+
 def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFrame:
     """Check ``df`` against ``schema`` and project it to the declared columns.
 
@@ -152,7 +172,7 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
             cols.append(F.col(field.name))
         elif isinstance(have, _TIMESTAMPS) and isinstance(want, _TIMESTAMPS):
             cols.append(F.col(field.name).cast(want).alias(field.name))
-        elif isinstance(have, T.NumericType) and isinstance(want, T.NumericType):
+        elif _widens(have, want):
             cols.append(F.col(field.name).cast(want).alias(field.name))
         else:
             raise SchemaMismatch(

@@ -57,7 +57,9 @@ def commits(spark: SparkSession, base: str) -> list[dict]:
             .json(join_path(base, "_commits"))
             .collect()
         )
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     out = [r.asDict() for r in rows if r["version"] is not None]
     for r in out:

@@ -29,10 +29,10 @@ from equiscope.functions.workspace import job_dir, join_path
 from equiscope.operators import metrics as M
 from equiscope.operators.current import latest_by_key
 from equiscope.operators.scoring import score_with_bundle
-from equiscope.plans.audits import bundle_dir
+from equiscope.plans.audits import saved_audit
 from equiscope.plans.common import current
 from equiscope.sources.bundle import load_bundle
-from equiscope.sources.json_records import parse_payloads
+from equiscope.sources.json_records import QUARANTINE, parse_payloads
 from equiscope.sources.tables import LOAN_APPLICATIONS, MODEL_SCORES, SCORE_REQUESTS, conform, table_path
 from equiscope.streaming.sink import batch_writer, latest_batch, read_batches
 
@@ -59,7 +59,7 @@ PREDICTIONS = T.StructType(
         T.StructField("positive_probability", T.DoubleType()),
     ]
 )
-QUARANTINE = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("reason", T.StringType())])
+QUARANTINED = f"request_id long, {QUARANTINE}"
 
 
 def stream_dir(spark: SparkSession, base_dir: str, name: str) -> str:
@@ -77,7 +77,12 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 def read_stream(spark: SparkSession, base_dir: str, name: str, schema: T.StructType,
                 max_files: int | None = None) -> DataFrame:
     """A table as a file stream: its folder, or, for a table stored as one
-    file, the parent folder filtered to that file's name."""
+    file, the parent folder filtered to that file's name.
+
+    A stream fills declared columns that its files lack with NULL, so the files
+    that are there are checked first.
+    """
+    conform(spark.read.parquet(table_path(base_dir, name)), schema, name)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -166,16 +171,26 @@ def run_current_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_batch(spark, out, "state", LOAN_APPLICATIONS)
 
 
-def run_score_requests(spark: SparkSession, base_dir: str, audit_id: str = "audit-001") -> DataFrame:
-    """Score arriving JSON requests with the audit's bundle, exactly once."""
-    base = stream_dir(spark, base_dir, "score_requests")
-    model, meta = load_bundle(spark, bundle_dir(spark, base_dir, audit_id))
+def run_score_requests(spark: SparkSession, base_dir: str, bundle: str | None = None,
+                       max_files: int | None = None) -> DataFrame:
+    """Score arriving JSON requests with a saved model bundle, exactly once.
+
+    ``bundle`` is the bundle's folder; the job fails if its model or metadata
+    is missing. By default it is that of the loan audit of the present tables.
+    """
+    out = join_path(stream_dir(spark, base_dir, "score_requests"), "out")
+    model, meta = load_bundle(spark, bundle or saved_audit(spark, base_dir))
 
     def outputs(batch: DataFrame, _batch_id: int) -> dict[str, DataFrame]:
         records, quarantine = parse_payloads(batch, required=meta["feature_columns"])
         scored = score_with_bundle(model, meta, records, ["request_id", "record_index"])
         return {"predictions": scored, "quarantine": quarantine}
 
-    stream = read_stream(spark, base_dir, "score_requests", SCORE_REQUESTS)
-    _run(stream, join_path(base, "checkpoint"), batch_writer(join_path(base, "out"), outputs))
-    return read_batches(spark, join_path(base, "out"), "predictions", PREDICTIONS)
+    stream = read_stream(spark, base_dir, "score_requests", SCORE_REQUESTS, max_files)
+    _run(stream, join_path(stream_dir(spark, base_dir, "score_requests"), "checkpoint"), batch_writer(out, outputs))
+    return read_batches(spark, out, "predictions", PREDICTIONS)
+
+
+def quarantined_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The requests that :func:`run_score_requests` has put in quarantine so far."""
+    return read_batches(spark, join_path(stream_dir(spark, base_dir, "score_requests"), "out"), "quarantine", QUARANTINED)
