@@ -102,6 +102,25 @@ def stratified_split(
     return whole.unionByName(edge).drop("_h", "_b", "_cut", "_need")
 
 
+def deal_folds(
+    df: DataFrame, key: str | Sequence[str], label: str = "label", folds: int = 5, seed: int = 42,
+) -> DataFrame:
+    """Add ``fold`` (0 to ``folds`` - 1), whose sizes differ by at most one per label.
+
+    The rows of a label are dealt out in hash order. A row's place is its
+    place in its bucket plus the rows of all earlier buckets.
+    """
+    keys = _keys(key)
+    tagged = df.withColumn("_h", seeded_hash(seed, *keys)).withColumn("_b", _bucket(F.col("_h")))
+    earlier = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n")).select(
+        label, "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    within = F.row_number().over(Window.partitionBy(label, "_b").orderBy("_h", *keys))
+    dealt = tagged.join(offsets, [label, "_b"]).withColumn("fold", ((F.col("_before") + within) % folds).cast("int"))
+    return dealt.select(*df.columns, "fold")
+
+
 def cell_sizes(df: DataFrame, grp: str = "grp", label: str = "label") -> DataFrame:
     return df.groupBy(grp, label).agg(F.count(F.lit(1)).alias("n_c"))
 
