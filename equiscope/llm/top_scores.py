@@ -6,9 +6,9 @@ bins, the counts of all blocks are added up, and the bin that holds the k-th
 value becomes the next range, until it is a single value. Then only scores that
 reach it are kept, and ties go to the smaller id.
 
-Components x count as floor(1024 x). Vectors that are null, hold null or
-non-finite components, or are so long that a score could exceed a bigint take no
-part. Only vectors of the same length are compared. Rows that share the query's
+Components x count as floor(1024 x). Vectors that are null or hold null or
+non-finite components take no part. A score that exceeds a bigint fails the job.
+Only vectors of the same length are compared. Rows that share the query's
 id count as its own. An empty table gives no rows.
 """
 
@@ -28,27 +28,41 @@ SCALE = 1024
 BIN_BITS = 12
 BLOCK_ROWS = 2048
 SALTS = 64
+#: Squared length up to which two vectors' score surely fits a bigint.
+LONG = 2.0**62
 BLOCK = "size int, ids array<long>, parts binary, norm double"
 BLOCK_ARROW = pa.schema(
     [("size", pa.int32()), ("ids", pa.list_(pa.int64())), ("parts", pa.binary()), ("norm", pa.float64())]
 )
 
 
+def _whole(parts: np.ndarray) -> np.ndarray:
+    """Components as whole numbers, of any size if a bigint can't hold them."""
+    with np.errstate(over="ignore"):
+        scaled = np.floor(SCALE * parts)
+    if np.abs(scaled).max(initial=0) < 2.0**63:
+        return scaled.astype(np.int64)
+    exact = [SCALE * int(x) if abs(x) >= 2.0**53 else int(y) for x, y in zip(parts.flat, scaled.flat)]
+    return np.array(exact, object).reshape(parts.shape)
+
+
 def _integer_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        by_size: dict[int, list[tuple[int, np.ndarray]]] = {}
+        # Very long vectors lie apart, so that others needn't be scored with numbers of any size.
+        groups: dict[tuple[int, bool], list[tuple[int, np.ndarray, float]]] = {}
         for vec_id, vector in zip(batch.column("vec_id").to_pylist(), batch.column("vector").to_pylist()):
-            whole = np.floor(SCALE * np.array(vector, np.float64))
-            if float(whole @ whole) < 2.0**62:
-                by_size.setdefault(len(vector), []).append((vec_id, whole.astype("<i8")))
-        for size, rows in by_size.items():
+            parts = np.array(vector, np.float64)
+            with np.errstate(over="ignore"):
+                whole = np.floor(SCALE * parts)
+                square = float(whole @ whole)
+            groups.setdefault((len(vector), square < LONG), []).append((vec_id, parts, square))
+        for (size, _), rows in groups.items():
             rows.sort(key=lambda row: row[0])
             for i in range(0, len(rows), BLOCK_ROWS):
-                ids, parts = zip(*rows[i : i + BLOCK_ROWS])
-                stacked = np.stack(parts)
-                norm = float(np.sqrt((stacked.astype(np.float64) ** 2).sum(axis=1).max()))
+                ids, parts, squares = zip(*rows[i : i + BLOCK_ROWS])
                 yield pa.RecordBatch.from_pylist(
-                    [{"size": size, "ids": ids, "parts": stacked.tobytes(), "norm": norm}], BLOCK_ARROW
+                    [{"size": size, "ids": ids, "parts": np.stack(parts).tobytes(), "norm": max(squares) ** 0.5}],
+                    BLOCK_ARROW,
                 )
 
 
@@ -65,13 +79,19 @@ def integer_blocks(vectors: DataFrame) -> DataFrame:
 def _scores(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids of queries and candidates, and their scores; a query's own rows score the minimum."""
     ids, queries = np.array(row["ids"], np.int64), np.array(row["query_ids"], np.int64)
-    left = np.frombuffer(row["query_parts"], "<i8").reshape(len(queries), row["size"])
-    right = np.frombuffer(row["parts"], "<i8").reshape(len(ids), row["size"])
-    most = [float(np.abs(x).max(initial=0)) for x in (left, right)]
-    if row["size"] * most[0] * most[1] < 2.0**53:
+    left = _whole(np.frombuffer(row["query_parts"]).reshape(len(queries), row["size"]))
+    right = _whole(np.frombuffer(row["parts"]).reshape(len(ids), row["size"]))
+    most = row["size"] * int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0))
+    if most < 1 << 53:
         scores = (left.astype(np.float64) @ right.astype(np.float64).T).astype(np.int64)
-    else:
+    elif most < 1 << 63:
         scores = left @ right.T
+    else:
+        exact = left.astype(object) @ right.astype(object).T
+        exact[queries[:, None] == ids[None, :]] = 0
+        if np.abs(exact).max(initial=0) >= 1 << 63:
+            raise OverflowError("the score of two vectors exceeds a bigint")
+        scores = exact.astype(np.int64)
     scores[queries[:, None] == ids[None, :]] = np.iinfo(np.int64).min
     return queries, ids, scores
 
@@ -90,7 +110,9 @@ def _histogram(shift: int, n_bins: int):
             queries, _, scores = _scores(row)
             out = []
             for query, low, need, own in zip(queries.tolist(), row["low"], row["need"], scores):
-                inside = own[own >= low] - low >> shift
+                # Unsigned, since scores can be further apart than a bigint reaches.
+                inside = own[(own >= low) & (own > np.iinfo(np.int64).min)].view(np.uint64) - np.int64(low).view(np.uint64)
+                inside = (inside >> np.uint64(shift)).astype(np.int64)
                 bins, counts = np.unique(inside[inside < n_bins], return_counts=True)
                 kept = np.cumsum(counts[::-1])[::-1] - counts < need
                 out.append((np.full(kept.sum(), query), bins[kept], counts[kept]))
@@ -130,7 +152,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     longest = blocks.agg(F.max("norm")).first()[0] or 0.0
     longest_query = asked.agg(F.max("norm")).first()[0] or 0.0
     # Scores lie in [-2**bits, 2**bits).
-    bits = int(longest * longest_query + 1).bit_length()
+    bits = int(min(longest * longest_query, LONG) + 1).bit_length()
     state = asked.select("query_block", F.explode("ids").alias("query_id")).select(
         "query_block", "query_id", F.lit(-(1 << bits)).alias("low"), F.lit(k).cast("long").alias("need")
     )
@@ -167,11 +189,13 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         )
         # A query with fewer matches than it needs keeps them all.
         enough = F.col("last.above") + F.col("last.count") >= F.col("need")
+        # The way up from the lowest bigint can be more than a bigint.
+        start = F.expr(f"cast(low + cast(last.bin AS decimal(5, 0)) * {1 << shift}BD AS bigint)")
         state = saved(
             found.select(
                 "query_block",
                 "query_id",
-                F.when(enough, F.col("low") + F.col("last.bin") * (1 << shift)).otherwise(F.col("low")).alias("low"),
+                F.when(enough, start).otherwise(F.col("low")).alias("low"),
                 F.when(enough, F.col("need") - F.col("last.above")).otherwise(F.col("need")).alias("need"),
             ),
             "score-ranges",

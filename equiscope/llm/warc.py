@@ -30,6 +30,7 @@ from equiscope.llm.shared import byte_texts, new_folder, saved
 from equiscope.sources.tables import table_path
 
 CHUNK = 1 << 16
+SALTS = 32
 BREAK = b"\r\n\r\n"
 RECORDS = (
     "page_id long, url string, record_type string, refers_to long, payload_digest string, "
@@ -142,11 +143,18 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
 
     html = F.coalesce("html", F.lit(""))
     keyed = pages.select(F.col("page_id").cast("long"), "url", html.alias("html"), F.sha1(html).alias("payload"))
-    holders = keyed.groupBy("payload").agg(F.max("page_id").alias("holder"))
-    shared = (F.octet_length("html") >= least_bytes) & (F.col("holder") != F.col("page_id"))
-    marked = keyed.join(holders, "payload").select(
-        "page_id", "url", "html", F.when(shared, F.col("holder")).alias("refers_to")
+    # Copies are matched by digest without their text, and dealt over ``SALTS`` tasks, as one
+    # error page can make up much of a crawl. Only then do the few references join the pages, by id.
+    long = keyed.where(F.octet_length("html") >= least_bytes).select("page_id", "payload")
+    copied = long.groupBy("payload").agg(F.max("page_id").alias("holder"), F.min("page_id").alias("other"))
+    holders = copied.where("holder != other").select(
+        "payload", "holder", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
     )
+    salted = long.distinct().withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int"))
+    references = salted.join(holders, ["payload", "salt"]).where("holder != page_id").select(
+        "page_id", "payload", F.col("holder").alias("refers_to")
+    )
+    marked = keyed.join(references, ["page_id", "payload"], "left").select("page_id", "url", "html", "refers_to")
     return saved(marked.mapInArrow(write, "path string, records long, bytes long"), "archive-list")
 
 

@@ -206,6 +206,27 @@ def test_top_scores(spark):
         assert found[query] == [(i, -s) for s, i in best]
 
 
+def test_scores_of_very_long_vectors(spark):
+    """Made-up vectors whose squared length passes a bigint; their scores with short ones don't."""
+    rows = [(0, [0.25, 1.0]), (1, [3e6, 0.0]), (2, [-1e13, 1.0]), (3, [2.0, 2.0]), (4, [0.0, -1e300]), (100, [0.5, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = top_scores.top_matches(vectors.where("vec_id != 4"), vectors.where("vec_id % 100 = 0"), 10)
+    whole = {i: [int(1024 * x) for x in v] for i, v in rows if i != 4}
+    expected = []
+    for q in (0, 100):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
+        expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)]
+    assert sorted(map(tuple, found.collect())) == expected
+    assert top_scores.top_matches(vectors, vectors.where("vec_id = 100"), 1).first()["vec_id"] == 1
+    with pytest.raises(Exception, match="exceeds a bigint"):
+        top_scores.top_matches(vectors, vectors.where("vec_id = 0"), 10).collect()
+
+
+def test_no_vectors_to_match(spark):
+    none = spark.createDataFrame([], "vec_id long, vector array<double>")
+    assert top_scores.top_matches(none, none, 10).count() == 0
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a/ b", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://c", None), (4, "http://d", "x" * 200000)]
     made = spark.createDataFrame(pages, "page_id long, url string, html string")
@@ -242,3 +263,16 @@ def test_likelihood_sums_all_segmentations(docs, rows, none):
     assert {r["doc_id"]: r["n_tokens"] for r in found} == {i: len((t or "").split()) + 1 for i, t, *_ in rows}
     assert all(np.isfinite(r["score"]) and r["score"] < 0 for r in found)
     assert lattice.text_likelihood(none, none["doc_id"] == 0, tokenizer("piece_bpe_32k.model")).count() == 0
+
+
+def test_revisits_of_copied_pages(spark, tmp_path):
+    """Made-up pages: one with many copies, repeated rows, short ones and one page with two texts."""
+    rows = [(i, None, "error " * 20) for i in range(100)] + [(7, None, "error " * 20), (7, "http://b", "own text, also long")]
+    rows += [(200, None, "hi"), (201, None, "hi"), (202, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(4)
+    found = warc.read_archives(warc.write_archives(pages, str(tmp_path / "a"), least_bytes=10), payloads=False).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        revisit = r["payload_bytes"] == 120 and r["page_id"] != 99
+        assert (r["record_type"], r["refers_to"]) == (("revisit", 99) if revisit else ("response", None))
+    assert sum(r["payload_bytes"] == 2 for r in found) == 2
