@@ -48,13 +48,16 @@ def commit(spark: SparkSession, base: str, version: str, info: dict | None = Non
     )
 
 
-def commits(spark: SparkSession, base: str) -> list[dict]:
-    """All commit records of ``base``, oldest first (empty if none)."""
+def commits(spark: SparkSession, base: str, version: str = "*") -> list[dict]:
+    """The commit records of ``base``, oldest first (empty if none).
+
+    With a pattern for ``version``, other records aren't read.
+    """
     try:
         rows = (
             spark.read.option("recursiveFileLookup", "true")
             .schema("version string, path string, committed_at string, info string")
-            .json(join_path(base, "_commits"))
+            .json(join_path(base, "_commits", version))
             .collect()
         )
     except AnalysisException as missing:

@@ -34,7 +34,11 @@ from equiscope.plans.common import current
 from equiscope.sources.bundle import load_bundle
 from equiscope.sources.json_records import QUARANTINE, parse_payloads
 from equiscope.sources.tables import LOAN_APPLICATIONS, MODEL_SCORES, SCORE_REQUESTS, conform, table_path
-from equiscope.streaming.sink import batch_writer, latest_batch, read_batches
+from equiscope.sources.versioned import commits, working_copy, write_version
+from equiscope.streaming.sink import batch_writer, committed_paths, latest_batch, read_batches
+
+# Changes are merged into the table of current applications when they reach this share of it.
+MERGE_SHARE = 0.5
 
 CONFUSION = T.StructType(
     [T.StructField("model_version", T.StringType()), T.StructField("grp", T.StringType())]
@@ -107,13 +111,16 @@ def _run(stream: DataFrame, checkpoint: str, writer, mode: str = "append") -> No
 
 def scored_stream(spark: SparkSession, base_dir: str, threshold: float = 0.5) -> DataFrame:
     """Arriving score rows, re-deliveries dropped, looked up in the current
-    applications (a stream-static join on the application id)."""
+    applications (a stream-static join on the application id).
+
+    The applications are reduced to their current state once, not in each micro-batch.
+    """
     scores = read_stream(spark, base_dir, "model_scores", MODEL_SCORES)
     scores = scores.dropDuplicates(["application_id", "model_version"]).filter(~is_missing_number("score"))
     apps = current(spark, base_dir, ["application_id", "loan_approved", "gender"]).filter(
         F.col("loan_approved").isNotNull() & F.col("gender").isNotNull()
     )
-    joined = scores.join(apps, "application_id")
+    joined = scores.join(working_copy(apps, "current-outcomes"), "application_id")
     return joined.select(
         "model_version",
         "scored_at",
@@ -148,27 +155,51 @@ def run_daily_fairness(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_batch(spark, join_path(base, "out"), "daily", DAILY)
 
 
-def run_current_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def current_state(spark: SparkSession, out: str) -> DataFrame:
+    """The merged table under ``out`` with all changes that came after it."""
+    merged = commits(spark, join_path(out, "merged"))
+    changes = read_batches(
+        spark, join_path(out, "changes"), "rows", LOAN_APPLICATIONS, after=merged[-1]["info"]["through"] if merged else -1
+    )
+    if not merged:
+        return latest_by_key(changes, "application_id", "revision")
+    table = spark.read.schema(LOAN_APPLICATIONS).parquet(merged[-1]["path"])
+    return latest_by_key(table.unionByName(changes), "application_id", "revision")
+
+
+def merge_changes(spark: SparkSession, out: str, share: float = MERGE_SHARE) -> None:
+    """Write a new merged table once the changes since the last one reach ``share`` of its rows.
+
+    Each row so is rewritten a bounded number of times on average, however long the stream runs.
+    """
+    last = commits(spark, join_path(out, "merged"))
+    through = last[-1]["info"]["through"] if last else -1
+    batches = committed_paths(spark, join_path(out, "changes"))
+    pending = read_batches(spark, join_path(out, "changes"), "rows", LOAN_APPLICATIONS, after=through).count()
+    held = spark.read.parquet(last[-1]["path"]).count() if last else 0
+    if pending and pending >= share * held:
+        write_version(current_state(spark, out), join_path(out, "merged"), info={"through": max(batches)})
+
+
+def run_current_upsert(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
     """Merge arriving application revisions into a current-state table.
 
-    Each micro-batch is reduced to its highest revision per application,
-    merged with the last committed state (a revision never replaces a
-    higher one; a re-delivery changes nothing) and committed as the next
-    state version.
+    A micro-batch is reduced to its highest revision per application and committed as
+    changes, so its work depends on its own rows alone. Readers see changes at once; from time to
+    time they are merged into the table (a revision never replaces a higher one, and a
+    re-delivery changes nothing).
     """
-    base = stream_dir(spark, base_dir, "current_applications")
+    base = stream_dir(spark, base_dir, "application_changes")
     out = join_path(base, "out")
     cols = [f.name for f in LOAN_APPLICATIONS.fields]
 
-    def merge(batch: DataFrame, _batch_id: int) -> dict[str, DataFrame]:
-        spark_ = batch.sparkSession
-        state = latest_batch(spark_, out, "state", LOAN_APPLICATIONS)
-        merged = latest_by_key(state.unionByName(batch.select(*cols)), "application_id", "revision")
-        return {"state": merged}
+    def reduced(batch: DataFrame, _batch_id: int) -> dict[str, DataFrame]:
+        return {"rows": latest_by_key(batch.select(*cols), "application_id", "revision")}
 
-    stream = read_stream(spark, base_dir, "loan_applications", LOAN_APPLICATIONS)
-    _run(stream, join_path(base, "checkpoint"), batch_writer(out, merge))
-    return latest_batch(spark, out, "state", LOAN_APPLICATIONS)
+    stream = read_stream(spark, base_dir, "loan_applications", LOAN_APPLICATIONS, max_files)
+    _run(stream, join_path(base, "checkpoint"), batch_writer(join_path(out, "changes"), reduced))
+    merge_changes(spark, out)
+    return current_state(spark, out)
 
 
 def run_score_requests(spark: SparkSession, base_dir: str, bundle: str | None = None,

@@ -17,8 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from equiscope.functions.workspace import join_path
 from equiscope.sources.versioned import commit, commits, data_path, new_version
 
-def committed_batches(spark: SparkSession, base: str) -> set[int]:
-    return {int(c["info"]["batch_id"]) for c in commits(spark, base) if "batch_id" in c["info"]}
 
 def batch_writer(
     base: str,
@@ -33,7 +31,7 @@ def batch_writer(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in committed_batches(spark, base):
+        if commits(spark, base, f"{batch_id:012d}-*"):
             return
         version = f"{batch_id:012d}-{new_version()}"
         path = data_path(base, version)
@@ -43,25 +41,30 @@ def batch_writer(
 
     return write
 
-def committed_paths(spark: SparkSession, base: str) -> list[str]:
-    """Folders of every committed batch, one per batch id (the first commit wins)."""
+
+def committed_paths(spark: SparkSession, base: str) -> dict[int, str]:
+    """The folder of every committed batch by its id, in order (the first commit wins)."""
     seen: dict[int, str] = {}
     for c in commits(spark, base):
         b = c["info"].get("batch_id")
         if b is not None and int(b) not in seen:
             seen[int(b)] = c["path"]
-    return [seen[b] for b in sorted(seen)]
+    return dict(sorted(seen.items()))
+
 
-def read_batches(spark: SparkSession, base: str, name: str, schema, fmt: str = "parquet") -> DataFrame:
-    """Union of output ``name`` over all committed batches."""
-    paths = [join_path(p, name) for p in committed_paths(spark, base)]
+def read_batches(
+    spark: SparkSession, base: str, name: str, schema, fmt: str = "parquet", after: int = -1
+) -> DataFrame:
+    """Union of output ``name`` over all committed batches with ids above ``after``."""
+    paths = [join_path(p, name) for b, p in committed_paths(spark, base).items() if b > after]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).format(fmt).load(paths)
 
+
 def latest_batch(spark: SparkSession, base: str, name: str, schema, fmt: str = "parquet") -> DataFrame:
     """Output ``name`` of the newest committed batch (for complete-mode results)."""
-    paths = committed_paths(spark, base)
+    paths = list(committed_paths(spark, base).values())
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).format(fmt).load(join_path(paths[-1], name))
