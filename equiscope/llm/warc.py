@@ -178,7 +178,8 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                     if rows:
                         yield _record_batch(rows)
 
-    return archives.select("path").repartition("path").mapInArrow(read, RECORDS)
+    # A set number of tasks, since paths alone look too small to be worth more than one.
+    return archives.select("path").repartition(max(1, archives.count())).mapInArrow(read, RECORDS)
 
 
 def _record_batch(rows: list[dict]) -> pa.RecordBatch:
