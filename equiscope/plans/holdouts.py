@@ -28,7 +28,7 @@ from equiscope.sources.versioned import working_copy
 KEY = "application_id"
 
 
-def _rows(spark: SparkSession, base_dir: str, *more: str) -> tuple[DataFrame, list[str], list[str]]:
+def feature_rows(spark: SparkSession, base_dir: str, *more: str) -> tuple[DataFrame, list[str], list[str]]:
     """Key, group, label, features and ``more`` columns of the rows, and the names of the features."""
     listed = audit_spec(spark, base_dir, "audit-001")["feature_columns"]
     found = audited_rows(spark, base_dir, [KEY, *listed, *more])
@@ -37,7 +37,7 @@ def _rows(spark: SparkSession, base_dir: str, *more: str) -> tuple[DataFrame, li
     return rows, [c for c, k in kinds if k == "numeric"], [c for c, k in kinds if k == "categorical"]
 
 
-def _decisions(model: MO.FittedModel, rows: DataFrame, name: str, *by: str) -> DataFrame:
+def decided(model: MO.FittedModel, rows: DataFrame, name: str, *by: str) -> DataFrame:
     decision = (F.col("positive_probability") >= 0.5).cast("int").alias("decision")
     return MO.score(model, rows).select(F.lit(name).alias("method"), *by, "grp", "label", decision)
 
@@ -48,7 +48,7 @@ def cross_validated_audit(spark: SparkSession, base_dir: str, folds: int = 5, se
     Per method: accuracy and gaps over the decisions of all folds together, and the
     smallest and largest gap of a single fold.
     """
-    rows, numeric, categorical = _rows(spark, base_dir)
+    rows, numeric, categorical = feature_rows(spark, base_dir)
     dealt = working_copy(MI.deal_folds(rows, KEY, "label", folds, seed), "folds")
 
     def judged(fold: int) -> DataFrame:
@@ -60,7 +60,7 @@ def cross_validated_audit(spark: SparkSession, base_dir: str, folds: int = 5, se
             "reweighting": MO.train_logistic(MI.reweight(train), stats, weight="weight"),
             "resampling": MO.train_logistic(drawn, FE.fit_statistics(drawn, numeric, categorical)),
         }
-        found = [M.confusion(_decisions(m, held_out, name, "fold"), ["method", "fold"]) for name, m in models.items()]
+        found = [M.confusion(decided(m, held_out, name, "fold"), ["method", "fold"]) for name, m in models.items()]
         return working_copy(found[0].unionByName(found[1]).unionByName(found[2]), "fold-counts")
 
     # Folds don't depend on each other, and their many small jobs leave a cluster idle one by one.
@@ -81,7 +81,7 @@ def cross_validated_audit(spark: SparkSession, base_dir: str, folds: int = 5, se
 
 def out_of_time_audit(spark: SparkSession, base_dir: str, start: str = "2025-01-01") -> DataFrame:
     """Models of the applications before ``start`` (UTC) judged on all later ones, month by month."""
-    rows, numeric, categorical = _rows(spark, base_dir, "submitted_at")
+    rows, numeric, categorical = feature_rows(spark, base_dir, "submitted_at")
     late = F.col("submitted_at") >= F.lit(datetime.fromisoformat(start).replace(tzinfo=timezone.utc))
     train, later = rows.where(~late).drop("submitted_at"), rows.where(late).withColumn("month", utc_month("submitted_at"))
     for side, found in (("before", train), ("from", later)):
@@ -90,8 +90,8 @@ def out_of_time_audit(spark: SparkSession, base_dir: str, start: str = "2025-01-
     stats = FE.fit_statistics(train, numeric, categorical)
     baseline = MO.train_logistic(train, stats)
     reweighted = MO.train_logistic(MI.reweight(train), stats, weight="weight")
-    judged = _decisions(baseline, later, "baseline", "month").unionByName(
-        _decisions(reweighted, later, "reweighting", "month")
+    judged = decided(baseline, later, "baseline", "month").unionByName(
+        decided(reweighted, later, "reweighting", "month")
     )
     counts = M.confusion(judged, ["method", "month"])
     return M.summarize(counts, ["method", "month"]).withColumnRenamed("method", "model")

@@ -4,7 +4,8 @@ JSON scoring payloads, and scoring with the bundle of the loan audit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equiscope.functions.workspace import job_dir, join_path
@@ -78,3 +79,32 @@ def score_pending_applications(spark: SparkSession, base_dir: str, bundle: str |
     write_csv(scored, data_path(out, version))
     commit(spark, out, version, {"format": "csv"})
     return scored.select("application_id", *PREDICTION_COLUMNS)
+
+
+def reasons_to_decline(model: PipelineModel, metadata: dict, rows: DataFrame, key: str, most: int = 3) -> DataFrame:
+    """The features that pull a declined row's probability down the most, at most ``most`` a row.
+
+    Each declined row is scored again without one feature at a time, which the model then
+    fills as in training. A feature is a reason if that raises the probability.
+    """
+    features = metadata["feature_columns"]
+    declined = score_with_bundle(model, metadata, rows, [key, *features]).where("predicted_binary = 0")
+    without = declined.select(
+        key, F.col("positive_probability").alias("_present"), *features,
+        F.explode(F.array(*[F.lit(c) for c in features])).alias("_left_out"),
+    ).select(key, "_present", "_left_out", *[F.when(F.col("_left_out") != c, F.col(c)).alias(c) for c in features])
+    again = score_with_bundle(model, metadata, without, [key, "_present", "_left_out"])
+    strongest = Window.partitionBy(key).orderBy(F.desc("positive_probability"), "_left_out")
+    reasons = again.where("positive_probability > _present").withColumn("rank", F.row_number().over(strongest))
+    return reasons.where(F.col("rank") <= most).select(
+        key, "rank", F.col("_left_out").alias("feature"), F.col("_present").alias("positive_probability"),
+        F.col("positive_probability").alias("probability_without"),
+    )
+
+
+def decline_reasons(spark: SparkSession, base_dir: str, bundle: str | None = None) -> DataFrame:
+    """Why the saved model would decline undecided applications."""
+    model, meta = load_bundle(spark, bundle or saved_audit(spark, base_dir))
+    columns = ["application_id", meta["target_column"], *meta["feature_columns"]]
+    pending = current(spark, base_dir, columns).filter(F.col(meta["target_column"]).isNull())
+    return reasons_to_decline(model, meta, pending, "application_id")
