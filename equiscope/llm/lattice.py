@@ -32,10 +32,12 @@ from sentencepiece import SentencePieceProcessor
 from equiscope.llm.shared import SLICE_BYTES, byte_texts, documents, saved, slices, split_words
 
 WORD_START = "▁"
-ROUNDS = 1
+# Held-out texts gain 0.15, 0.05 and 0.02 a word from the second, third and fifth round, then nothing.
+ROUNDS = 5
 COMMON_WORDS = 100_000
 HELD_WORDS = 500_000
 BATCH_WORDS = 100_000
+GROUP_CHARACTERS = 1 << 19
 FILTER_BITS = 20
 _BASE, _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -67,10 +69,11 @@ class Lattice:
     def _slot(hashes: np.ndarray) -> np.ndarray:
         return hashes * _SPREAD >> np.uint64(64 - FILTER_BITS)
 
-    def _edges(self, words: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """(start, end, words, pieces) of all pieces in words of equal length, by end.
+    def _edges(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end, word and ids of every piece in words of equal length, by end.
 
-        A character outside the vocabulary has several pieces, one row for each of its bytes.
+        A character outside the vocabulary is spelled in byte pieces, one row of ids for
+        each. Other pieces have one id, followed by numbers that stand for no piece.
         """
         codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").reshape(len(words), -1).astype(np.uint64)
         size = codes.shape[1]
@@ -80,64 +83,76 @@ class Lattice:
         powers = np.full(self.longest + 1, _BASE)
         powers[0] = 1
         powers = np.cumprod(powers)
-        for end in range(1, size + 1):
-            for start in range(max(0, end - self.longest), end):
-                own = before[end] - before[start] * powers[end - start]
-                rows = np.flatnonzero(self.seen[self._slot(own)])
-                at = np.minimum(np.searchsorted(self.hashes, own[rows]), len(self.hashes) - 1)
-                found = self.hashes[at] == own[rows]
-                rows, at = rows[found], at[found]
-                if len(rows):
-                    yield start, end, rows, self.ids[at][None]
-            # The last pieces looked up are single characters.
-            if len(rows) == len(words):
-                continue
-            unknown = np.delete(np.arange(len(words)), rows)
-            lengths = 1 + np.searchsorted([0x80, 0x800, 0x10000], codes[unknown, end - 1], side="right")
-            for length in np.unique(lengths).tolist():
-                spelled = unknown[lengths == length]
-                text = "".join(words[i][end - 1] for i in spelled.tolist()).encode()
-                yield end - 1, end, spelled, np.frombuffer(text, np.uint8).reshape(-1, length).T.astype(np.int64)
-
-    def _forward(self, words: list[str]) -> tuple[np.ndarray, list]:
+        places, lengths, pieces = [], [], []
+        unknown = np.arange(size * len(words))
+        for length in range(1, min(self.longest, size) + 1):
+            own = (before[length:] - before[:-length] * powers[length]).ravel()
+            place = np.flatnonzero(self.seen[self._slot(own)])
+            at = np.minimum(np.searchsorted(self.hashes, own[place]), len(self.hashes) - 1)
+            found = self.hashes[at] == own[place]
+            places.append(place[found])
+            lengths.append(np.full(len(places[-1]), length))
+            pieces.append(self.ids[at[found]])
+            if length == 1:
+                unknown = np.delete(unknown, places[0])
+        known = sum(map(len, places))
+        start, word = np.divmod(np.concatenate([*places, unknown]), len(words))
+        end = start + np.concatenate([*lengths, np.ones(len(unknown), np.int64)])
+        ids = np.full((4, len(start)), len(self.pieces), np.int32)
+        ids[0, :known] = np.concatenate(pieces)
+        letters = [words[w][j].encode() for w, j in zip(word[known:].tolist(), start[known:].tolist())]
+        for i, letter in enumerate(letters, known):
+            ids[: len(letter), i] = list(letter)
+        order = np.lexsort((start, end))
+        return start[order], end[order], word[order], ids[:, order]
+
+    def _sums(self, words: list[str], edges: tuple, both: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log weight of each edge, and of all ways to and (if ``both``) from each place in each word."""
+        start, end, word, ids = edges
+        weight = np.append(self.logs, 0.0)[ids].sum(axis=0)
         forward = np.full((len(words[0]) + 1, len(words)), -np.inf)
+        backward = np.full_like(forward, -np.inf) if both else forward
         forward[0] = 0
-        edges = []
-        for start, end, rows, ids in self._edges(words):
-            forward[end, rows] = np.logaddexp(forward[end, rows], forward[start, rows] + self.logs[ids].sum(axis=0))
-            edges.append((start, end, rows, ids))
-        return forward, edges
+        bounds = [0, *(np.flatnonzero(np.diff(start) | np.diff(end)) + 1).tolist(), len(start)]
+        steps = list(zip(bounds, bounds[1:], start[bounds[:-1]].tolist(), end[bounds[:-1]].tolist()))
+        for i, j, a, b in steps:
+            rows = word[i:j]
+            forward[b, rows] = np.logaddexp(forward[b, rows], forward[a, rows] + weight[i:j])
+        if both:
+            backward[-1] = 0
+            for i, j, a, b in reversed(steps):
+                rows = word[i:j]
+                backward[a, rows] = np.logaddexp(backward[a, rows], backward[b, rows] + weight[i:j])
+        return weight, forward, backward
 
     def _by_length(self, words: list[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
+        """Words of equal length, few enough at once to bound the memory that their pieces take."""
         marked = [WORD_START + w for w in words]
         sizes = np.array([len(w) for w in marked])
         order = np.argsort(sizes, kind="stable")
         for rows in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
             if len(rows):
-                yield rows, [marked[i] for i in rows.tolist()]
+                most = max(1, GROUP_CHARACTERS // int(sizes[rows[0]]))
+                for part in np.split(rows, range(most, len(rows), most)):
+                    yield part, [marked[i] for i in part.tolist()]
 
     def score(self, words: list[str]) -> np.ndarray:
         """Natural log probability of each word."""
         scores = np.zeros(len(words))
         for rows, group in self._by_length(words):
-            scores[rows] = self._forward(group)[0][-1]
+            scores[rows] = self._sums(group, self._edges(group), both=False)[1][-1]
         return scores
 
     def expected(self, words: list[str], times: np.ndarray) -> np.ndarray:
         """How often each piece is used in words that occur so many times, over all segmentations."""
-        totals = np.zeros(len(self.pieces))
+        totals = np.zeros(len(self.pieces) + 1)
         for owner, group in self._by_length(words):
-            forward, edges = self._forward(group)
-            backward = np.full_like(forward, -np.inf)
-            backward[-1] = 0
-            by_start = sorted(edges, key=lambda e: -e[1])
-            for start, end, rows, ids in by_start:
-                rest = self.logs[ids].sum(axis=0) + backward[end, rows]
-                backward[start, rows] = np.logaddexp(backward[start, rows], rest)
-                share = np.exp(forward[start, rows] + rest - forward[-1, rows])
-                for piece in ids:
-                    totals += np.bincount(piece, share * times[owner[rows]], len(totals))
-        return totals
+            start, end, word, ids = edges = self._edges(group)
+            weight, forward, backward = self._sums(group, edges, both=True)
+            share = np.exp(forward[start, word] + weight + backward[end, word] - forward[-1, word])
+            for row in ids:
+                totals += np.bincount(row, share * times[owner[word]], len(totals))
+        return totals[:-1]
 
 
 def read_pieces(model_file: str) -> Lattice:
