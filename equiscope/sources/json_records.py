@@ -69,16 +69,18 @@ def parse_payloads(
     ``id_col``, ``reason`` and ``missing_features`` (in code-point order).
     ``required`` keys must stand in every record of a request.
     """
-    p = F.btrim(F.col(payload), F.lit(" \t\r\n"))
+    p = F.col(payload)  # white space around it doesn't matter to from_json
     # from_json stops after the first value; inside brackets, anything behind it shows.
     alone = F.size(F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<string>", STRICT)) == 1
     inside = F.from_json(F.concat(F.lit('{"v":'), p, F.lit("}")), MAP, STRICT).isNotNull()
-    first = F.substring(p, 1, 1)
+    first = F.substring(F.ltrim(p, F.lit(" \t\r\n")), 1, 1)
     # An element that is no object, even a text that looks like one, makes no map.
     maps = F.when(first == "{", F.array(F.from_json(p, MAP, STRICT))).when(
         first == "[", F.from_json(p, f"array<{MAP}>", STRICT)
     )
-    parsed = requests.select(F.col(id_col), (alone & inside).alias("_valid"), maps.alias("_maps"))
+    # Generated columns are computed once a row. Others would be parsed anew wherever a later step names them.
+    once = F.inline(F.array(F.struct((alone & inside).alias("_valid"), maps.alias("_maps"))))
+    parsed = requests.select(F.col(id_col), once)
     records_only = F.coalesce(F.forall("_maps", lambda m: m.isNotNull()), F.lit(False))
     lacking = [
         F.when(F.exists("_maps", lambda m: ~F.map_contains_key(m, k)), F.lit(k)) for k in sorted(required)

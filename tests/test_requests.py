@@ -10,6 +10,7 @@ import pytest
 
 from equiscope.plans import audits, scoring
 from equiscope.sources.bundle import BundleError
+from equiscope.sources.json_records import parse_payloads
 from equiscope.sources.tables import SchemaMismatch
 from equiscope.streaming import jobs
 
@@ -89,3 +90,12 @@ def test_missing_parts_fail(spark, folder, tmp_path):
     short.write.parquet(str(tmp_path / "loan_applications.parquet"))
     with pytest.raises(SchemaMismatch, match="purpose"):
         jobs.run_current_upsert(spark, str(tmp_path))
+
+
+def test_payloads_are_parsed_once(spark):
+    """No filter parses the payload again, neither for the records nor for the quarantine."""
+    requests = spark.createDataFrame([(i, p) for i, (p, _, _) in enumerate(PAYLOADS)], "request_id long, payload string")
+    for found in parse_payloads(requests, required=["age", "purpose"]):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "from_json" in plan
+        assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
