@@ -30,7 +30,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equiscope.functions.columns import as_text, nan_to_null
@@ -159,6 +159,22 @@ def preprocessing_stages(stats: FeatureStats, output: str = "features", prefix:
     return [*stages, VectorAssembler(inputCols=slots, outputCol=output, handleInvalid="error")]
 
 
+def coded_features(stats: FeatureStats, df: DataFrame, *more: Column) -> tuple[DataFrame, list[int]]:
+    """Compact input of a fit: scaled numerics, a category's place per categorical feature, ``more`` columns.
+
+    Also returns the number of categories of each categorical feature; an unseen value has that as its place.
+    """
+    texts = [c for c in stats.categorical if stats.vocab[c]]
+    encoders = [s for s in preprocessing_stages(stats, "__x", "__x") if isinstance(s, (SQLTransformer, StringIndexerModel))]
+    places = [i for i, c in enumerate(stats.categorical, len(stats.numeric)) if stats.vocab[c]]
+    coded = PipelineModel(encoders).transform(df).select(
+        *[F.col(f"__x{i}") for i in range(len(stats.numeric))],
+        *[F.col(f"__x{i}_at").cast("int").alias(f"__x{i}") for i in places],
+        *[c.alias(f"__more{i}") for i, c in enumerate(more)],
+    )
+    return coded, [len(stats.vocab[c]) for c in texts]
+
+
 def filled_numeric(stats: FeatureStats) -> list:
     return [F.coalesce(nan_to_null(c), F.lit(stats.medians[c])).alias(c) for c in stats.numeric]
 

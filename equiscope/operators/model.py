@@ -2,27 +2,39 @@
 
 The fitted model minimizes ``0.5 * |w|^2 + C * sum_i s_i * log(1 + exp(-y_i
 (w.x_i + b)))`` (L2, ``C = 1`` by default, the intercept not penalized).
-MLlib minimizes the weighted *mean* loss plus ``regParam / 2 * |w|^2``, so
-the same optimum is reached with ``regParam = 1 / (C * sum_i s_i)``,
-``elasticNetParam = 0`` and ``standardization = False`` (the penalty acts
-on the coefficients of the already standardized features). Training runs
-MLlib's distributed L-BFGS; nothing is collected but coefficients.
+
+Up to ``NEWTON_SLOTS`` vector slots, Newton's method finds the optimum in a few
+passes over the rows: each task sums loss, gradient and curvature of its rows,
+and the sums are added up as a tree. Its result is kept as MLlib's model.
+
+With more slots MLlib's distributed L-BFGS runs, which needs many more passes but no
+square matrix. It minimizes the weighted *mean* loss plus ``regParam / 2 * |w|^2``,
+so the same optimum is reached with ``regParam = 1 / (C * sum_i s_i)``,
+``elasticNetParam = 0`` and ``standardization = False`` (the penalty acts on the
+coefficients of the already standardized features). Either way nothing is
+collected but sums and coefficients.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseMatrix, Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equiscope.operators.features import FeatureStats, preprocessing_stages
+from equiscope.operators.features import FeatureStats, coded_features, preprocessing_stages
 
 MAX_ITER = 1000
 TOLERANCE = 1e-14
+NEWTON_SLOTS = 500
 
 
 @dataclass
@@ -45,6 +57,89 @@ class FittedModel:
         return float(self.logistic.intercept)
 
 
+def _task_sums(theta: np.ndarray, numeric: int, sizes: list[int]) -> Callable:
+    """Sums over a task's rows at ``theta``, whose last entry is the intercept.
+
+    They are the weight, the weight of label 1, the loss, its gradient and its curvature.
+    """
+
+    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width = len(theta)
+        total = np.zeros(3 + width + width * width)
+        for batch in batches:
+            *coded, y, s = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            x = np.zeros((len(y), width))
+            x[:, -1] = 1.0
+            for slot, values in enumerate(coded[:numeric]):
+                x[:, slot] = values
+            first = numeric
+            for size, places in zip(sizes, coded[numeric:]):
+                known = np.flatnonzero(places < size)
+                x[known, first + places[known]] = 1.0
+                first += size
+            z = x @ theta
+            p = 0.5 * (1.0 + np.tanh(0.5 * z))
+            total[:3] += s.sum(), (s * y).sum(), (s * (np.logaddexp(0.0, z) - y * z)).sum()
+            total[3 : 3 + width] += (s * (p - y)) @ x
+            total[3 + width :] += (x.T @ (x * (s * p * (1.0 - p))[:, None])).ravel()
+        yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
+
+    return sums
+
+
+def newton_coefficients(rows: DataFrame, stats: FeatureStats, label: str, weight: Column, c: float,
+                        tol: float = TOLERANCE, most: int = 50) -> np.ndarray | None:
+    """The optimal coefficients, the intercept last.
+
+    The last step is the one that promises a relative improvement of at most ``tol``.
+    ``None`` if there is no finite optimum, as with a single label, or ``most`` passes don't reach it.
+    """
+    coded, sizes = coded_features(stats, rows, F.col(label).cast("double"), weight.cast("double"))
+    width = len(stats.names) + 1
+    penalty = np.append(np.ones(width - 1), 0.0)
+    theta, step, lowest = np.zeros(width), np.zeros(width), np.inf
+    coded = coded.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for _ in range(most):
+            found = coded.mapInArrow(_task_sums(theta, len(stats.numeric), sizes), "sums binary").rdd.treeAggregate(
+                np.zeros(3 + width + width * width), lambda a, r: a + np.frombuffer(r["sums"]), np.add
+            )
+            total, positive, loss = found[:3]
+            if not total:
+                raise ValueError("no training rows")
+            if positive in (0.0, total):
+                return None
+            value = c * loss + 0.5 * (penalty * theta) @ theta
+            if not value <= lowest + 1e-12 * abs(lowest):
+                step = step / 2  # too far: go back half of the way
+                theta = theta + step
+                continue
+            lowest = value
+            curvature = c * found[3 + width :].reshape(width, width) + np.diag(penalty)
+            gradient = c * found[3 : 3 + width] + penalty * theta
+            step = np.linalg.solve(curvature, gradient)
+            theta = theta - step
+            if gradient @ step <= tol * value:
+                return theta
+    except np.linalg.LinAlgError:
+        return None
+    finally:
+        coded.unpersist()
+    return None
+
+
+def _with_coefficients(lr: LogisticRegression, theta: np.ndarray, df: DataFrame) -> LogisticRegressionModel:
+    """MLlib's model with the coefficients ``theta``, which serve as both bounds of a fit without iterations."""
+    width = len(theta) - 1
+    # Three rows in which every feature varies, as a fit needs them.
+    rows = [(float(v > 0), Vectors.dense([v] * width)) for v in (-1.0, 0.0, 1.0)]
+    weights, intercept = DenseMatrix(1, width, theta[:-1].tolist()), Vectors.dense([theta[-1]])
+    fixed = lr.copy().setMaxIter(0)
+    fixed.setLowerBoundsOnCoefficients(weights).setUpperBoundsOnCoefficients(weights)
+    fixed.setLowerBoundsOnIntercepts(intercept).setUpperBoundsOnIntercepts(intercept)
+    return fixed.fit(df.sparkSession.createDataFrame(rows, [lr.getLabelCol(), lr.getFeaturesCol()]).coalesce(1))
+
+
 def train_logistic(
     df: DataFrame,
     stats: FeatureStats,
@@ -59,10 +154,8 @@ def train_logistic(
 
     ``tag`` names the output columns (``features_<tag>``,
     ``probability_<tag>`` ...), so several models can score one DataFrame.
+    ``max_iter`` is that of L-BFGS.
     """
-    total = df.agg(F.sum(F.col(weight)) if weight else F.count(F.lit(1))).first()[0]
-    if not total:
-        raise ValueError("no training rows")
     feats = f"features_{tag}"
     lr = LogisticRegression(
         featuresCol=feats,
@@ -70,7 +163,6 @@ def train_logistic(
         predictionCol=f"prediction_{tag}",
         probabilityCol=f"probability_{tag}",
         rawPredictionCol=f"raw_{tag}",
-        regParam=1.0 / (c * float(total)),
         elasticNetParam=0.0,
         standardization=False,
         fitIntercept=True,
@@ -78,11 +170,19 @@ def train_logistic(
         tol=tol,
         family="binomial",
     )
+    stages = preprocessing_stages(stats, feats, prefix=f"__{tag}")
+    if len(stats.names) <= NEWTON_SLOTS:
+        theta = newton_coefficients(df, stats, label, F.col(weight) if weight else F.lit(1.0), c, tol)
+        if theta is not None:
+            return FittedModel(stats, PipelineModel([*stages, _with_coefficients(lr, theta, df)]), f"probability_{tag}")
+    total = df.agg(F.sum(F.col(weight)) if weight else F.count(F.lit(1))).first()[0]
+    if not total:
+        raise ValueError("no training rows")
+    lr.setRegParam(1.0 / (c * float(total)))
     if weight:
         lr.setWeightCol(weight)
-    stages = [*preprocessing_stages(stats, feats, prefix=f"__{tag}"), lr]
     train = df.withColumn(label, F.col(label).cast("double"))
-    return FittedModel(stats, Pipeline(stages=stages).fit(train), f"probability_{tag}")
+    return FittedModel(stats, Pipeline(stages=[*stages, lr]).fit(train), f"probability_{tag}")
 
 
 def positive_probability(model: FittedModel) -> Column:

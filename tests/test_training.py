@@ -102,3 +102,19 @@ def test_resample_cells_equal_and_members(spark, sf_dir):
     check = drawn.merge(rows, on="application_id", suffixes=("", "_row"))
     assert len(check) == len(drawn)
     assert (check["grp"] == check["grp_row"]).all() and (check["label"] == check["label_row"]).all()
+
+
+def test_training_takes_few_passes_to_the_optimum(spark, monkeypatch):
+    """L-BFGS would read the rows dozens of times."""
+    rows = spark.range(3000).selectExpr("double(id % 17 - 8) / 5 AS x", "concat('v', id % 3) AS code",
+                                        "int(id * id % 17 + id % 3 > 9) AS label", "double(id % 4) AS s")
+    stats = training.FE.fit_statistics(rows, ["x"], ["code"])
+    passes, sums = [], training.MO._task_sums
+    monkeypatch.setattr(training.MO, "_task_sums", lambda *a: passes.append(1) or sums(*a))
+    model = training.MO.train_logistic(rows, stats, weight="s")
+    found = rows.toPandas()
+    x = np.column_stack([(found["x"] - stats.means["x"]) / stats.stds["x"], *(found["code"] == v for v in stats.vocab["code"])])
+    w, b = newton.fit(x.astype(float), found["label"].to_numpy(float), found["s"].to_numpy())
+    assert 0 < len(passes) <= 10
+    assert [c for _, _, c in model.coefficients()] == pytest.approx(w, abs=1e-8)
+    assert model.intercept == pytest.approx(b, abs=1e-8)
