@@ -152,6 +152,47 @@ def reweight(df: DataFrame, grp: str = "grp", label: str = "label") -> DataFrame
     return df.join(_small(weights), [grp, label])
 
 
+def _ranked(df: DataFrame, keys: list[str], grp: str, label: str, seed: int) -> DataFrame:
+    """Add each row's ``_rank`` in its cell's hash order, from 0, and the cell's size ``_size``."""
+    tagged = df.withColumn("_h", seeded_hash(seed, *keys)).withColumn("_b", _bucket(F.col("_h")))
+    bucket_counts = tagged.groupBy(grp, label, "_b").agg(F.count(F.lit(1)).alias("_bn"))
+    cell_w = Window.partitionBy(grp, label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bucket_counts.withColumn("_off", F.coalesce(F.sum("_bn").over(cell_w), F.lit(0))).withColumn(
+        "_size", F.sum("_bn").over(Window.partitionBy(grp, label))
+    )
+    within = Window.partitionBy(grp, label, "_b").orderBy("_h", *keys)
+    return (
+        tagged.join(offsets.select(grp, label, "_b", "_off", "_size"), [grp, label, "_b"])
+        .withColumn("_rank", F.col("_off") + F.row_number().over(within) - 1)
+        .drop("_h", "_b", "_off")
+    )
+
+
+def _draws(cells: DataFrame, k: int, m: int, grp: str, label: str, seed: int) -> DataFrame:
+    """``m`` draws from each of the ``k`` cells: ``draw`` and the ``_rank`` of the row that it takes.
+
+    They are made in chunks. The number of tasks is given, since Spark would
+    choose it by the size of the cell table.
+    """
+    chunks = max(1, math.ceil(m / DRAW_CHUNK))
+    return (
+        cells.select(grp, label, "n_c", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long"))).alias("_chunk"))
+        .repartition(math.ceil(k * m / DRAW_CHUNK), grp, label, "_chunk")
+        .select(
+            grp,
+            label,
+            "n_c",
+            F.explode(
+                F.sequence(
+                    F.col("_chunk") * DRAW_CHUNK,
+                    F.least(F.lit(m), (F.col("_chunk") + 1) * DRAW_CHUNK) - 1,
+                )
+            ).alias("draw"),
+        )
+        .withColumn("_rank", F.pmod(seeded_hash(seed, grp, label, "draw"), F.col("n_c")))
+    )
+
+
 def resample(
     df: DataFrame, key: str | Sequence[str], grp: str = "grp", label: str = "label", seed: int = 42,
 ) -> DataFrame:
@@ -168,45 +209,39 @@ def resample(
     its draws, about ``DRAWS_PER_COPY`` a copy.
     """
     cells = cell_sizes(df, grp, label)
-    m = cells.agg(F.max("n_c")).first()[0]
+    k, m = cells.agg(F.count(F.lit(1)), F.max("n_c")).first()
     if m is None:
         return df.withColumn("draw", F.lit(None).cast("long")).limit(0)
 
     def copies(cell_size: Column) -> Column:
         return F.ceil(F.lit(m) / (cell_size * DRAWS_PER_COPY))
 
-    keys = _keys(key)
-    h = seeded_hash(seed, *keys)
-    tagged = df.withColumn("_h", h).withColumn("_b", _bucket(F.col("_h")))
-    bucket_counts = tagged.groupBy(grp, label, "_b").agg(F.count(F.lit(1)).alias("_bn"))
-    cell_w = Window.partitionBy(grp, label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_counts.withColumn("_off", F.coalesce(F.sum("_bn").over(cell_w), F.lit(0))).withColumn(
-        "_copies", copies(F.sum("_bn").over(Window.partitionBy(grp, label)))
-    )
-    within = Window.partitionBy(grp, label, "_b").orderBy("_h", *keys)
     ranked = (
-        tagged.join(offsets.select(grp, label, "_b", "_off", "_copies"), [grp, label, "_b"])
-        .withColumn("_rank", F.col("_off") + F.row_number().over(within) - 1)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1)))
-        .drop("_h", "_b", "_off", "_copies")
-    )
-    chunks = max(1, math.ceil(m / DRAW_CHUNK))
-    draws = (
-        cells.select(grp, label, "n_c", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long"))).alias("_chunk"))
-        .repartition(grp, label, "_chunk")
-        .select(
-            grp,
-            label,
-            "n_c",
-            F.explode(
-                F.sequence(
-                    F.col("_chunk") * DRAW_CHUNK,
-                    F.least(F.lit(m), (F.col("_chunk") + 1) * DRAW_CHUNK) - 1,
-                )
-            ).alias("draw"),
-        )
-        .withColumn("_rank", F.pmod(seeded_hash(seed, grp, label, "draw"), F.col("n_c")))
-        .withColumn("_copy", F.pmod("draw", copies(F.col("n_c"))))
-        .drop("n_c")
+        _ranked(df, _keys(key), grp, label, seed)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), copies(F.col("_size")) - 1)))
+        .drop("_size")
     )
+    draws = _draws(cells, k, m, grp, label, seed).withColumn("_copy", F.pmod("draw", copies(F.col("n_c")))).drop("n_c")
     return draws.join(ranked.hint("merge"), [grp, label, "_rank", "_copy"]).drop("_rank", "_copy")
+
+
+def resample_counts(
+    df: DataFrame, key: str | Sequence[str], grp: str = "grp", label: str = "label", seed: int = 42,
+) -> DataFrame:
+    """The draws of :func:`resample` as one row per row drawn, with the number of its draws in ``_times``.
+
+    A model fitted with these as weights is that of the drawn rows, but no more
+    rows are joined, written and read than there are in ``df``.
+    """
+    cells = cell_sizes(df, grp, label)
+    k, m = cells.agg(F.count(F.lit(1)), F.max("n_c")).first()
+    if m is None:
+        return df.withColumn("_times", F.lit(None).cast("long")).limit(0)
+    times = _draws(cells, k, m, grp, label, seed).groupBy(grp, label, "_rank").agg(F.count(F.lit(1)).alias("_times"))
+    ranked = _ranked(df, _keys(key), grp, label, seed).drop("_size")
+    return times.join(ranked.hint("merge"), [grp, label, "_rank"]).drop("_rank")
+
+
+def each_draw(counted: DataFrame) -> DataFrame:
+    """Every row of :func:`resample_counts` as often as it was drawn, without a shuffle."""
+    return counted.withColumn("_times", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times")))).drop("_times")

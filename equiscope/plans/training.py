@@ -106,9 +106,9 @@ def train_mitigated_reweighted(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_mitigated_resampled(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Coefficients fitted on equal-sized resampled cells, preprocessing refitted."""
-    drawn = working_copy(MI.resample(rows(spark, base_dir), KEY, seed=seed), "resampled")
-    stats = FE.fit_statistics(drawn, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
-    return _coefs(spark, MO.train_logistic(drawn, stats, tag="r"))
+    drawn = working_copy(MI.resample_counts(rows(spark, base_dir), KEY, seed=seed), "resampled")
+    stats = FE.fit_statistics(MI.each_draw(drawn), NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+    return _coefs(spark, MO.train_logistic(drawn, stats, weight="_times", tag="r"))
 
 
 ATTRIBUTE_AWARE = ["age", "income", "credit_score", "employment_years", "gender_code"]

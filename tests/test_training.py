@@ -104,6 +104,15 @@ def test_resample_cells_equal_and_members(spark, sf_dir):
     assert (check["grp"] == check["grp_row"]).all() and (check["label"] == check["label_row"]).all()
 
 
+def test_counted_draws_are_those_of_resampling(spark):
+    rows = spark.range(900).selectExpr("id", "IF(id % 9 = 0, 'a', 'b') AS grp", "int(id % 2) AS label")
+    counted = MI.resample_counts(rows, "id", seed=3)
+    assert counted.count() == counted.select("id").distinct().count()
+    single, drawn = MI.each_draw(counted).select("id"), MI.resample(rows, "id", seed=3).select("id")
+    assert single.count() == drawn.count() == 4 * 400
+    assert single.exceptAll(drawn).isEmpty()
+
+
 def test_training_takes_few_passes_to_the_optimum(spark, monkeypatch):
     """L-BFGS would read the rows dozens of times."""
     rows = spark.range(3000).selectExpr("double(id % 17 - 8) / 5 AS x", "concat('v', id % 3) AS code",
