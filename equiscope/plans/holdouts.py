@@ -9,9 +9,7 @@ first configured audit.
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from multiprocessing.pool import ThreadPool
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,18 +52,18 @@ def cross_validated_audit(spark: SparkSession, base_dir: str, folds: int = 5, se
     def judged(fold: int) -> DataFrame:
         train, held_out = dealt.where(F.col("fold") != fold).drop("fold"), dealt.where(F.col("fold") == fold)
         stats = FE.fit_statistics(train, numeric, categorical)
-        drawn = working_copy(MI.resample(train, KEY, seed=seed), "resampled")
+        drawn = working_copy(MI.resample_counts(train, KEY, seed=seed), "resampled")
+        drawn_stats = FE.fit_statistics(MI.each_draw(drawn), numeric, categorical)
         models = {
             "baseline": MO.train_logistic(train, stats),
             "reweighting": MO.train_logistic(MI.reweight(train), stats, weight="weight"),
-            "resampling": MO.train_logistic(drawn, FE.fit_statistics(drawn, numeric, categorical)),
+            "resampling": MO.train_logistic(drawn, drawn_stats, weight="_times"),
         }
         found = [M.confusion(decided(m, held_out, name, "fold"), ["method", "fold"]) for name, m in models.items()]
         return working_copy(found[0].unionByName(found[1]).unionByName(found[2]), "fold-counts")
 
-    # Folds don't depend on each other, and their many small jobs leave a cluster idle one by one.
-    with ThreadPool(folds) as pool:
-        parts = pool.map(inheritable_thread_target(spark)(judged), range(folds))
+    # One after another: the plans of several folds at once would need several times the driver's memory.
+    parts = [judged(fold) for fold in range(folds)]
     counts = parts[0]
     for part in parts[1:]:
         counts = counts.unionByName(part)
