@@ -206,9 +206,9 @@ def audit_rows(source: DataFrame, keys: list[str], spec: AuditSpec, base: str, i
     if spec.mitigation == "reweighting":
         mitigated = MO.train_logistic(MI.reweight(train), stats, weight="weight", tag="m")
     else:
-        drawn = written(MI.resample(train, prep.keys, seed=int(spec.random_state)), join_path(out, "resampled"))
+        drawn = written(MI.resample_counts(train, prep.keys, seed=int(spec.random_state)), join_path(out, "resampled"))
         mitigated = MO.train_logistic(
-            drawn, FE.fit_statistics(drawn, prep.numeric, prep.categorical), tag="m"
+            drawn, FE.fit_statistics(MI.each_draw(drawn), prep.numeric, prep.categorical), weight="_times", tag="m"
         )
 
     both = mitigated.pipeline.transform(baseline.pipeline.transform(test))
@@ -221,7 +221,8 @@ def audit_rows(source: DataFrame, keys: list[str], spec: AuditSpec, base: str, i
         join_path(out, "scored"),
     )
 
-    conf = M.confusion(stage_rows(scored), ["stage"])
+    # Many results build on the counts and the sweep, so the scored rows are read once for each.
+    conf = written(M.confusion(stage_rows(scored), ["stage"]), join_path(out, "confusion"))
     summary = M.summarize(conf, ["stage"])
     rates = M.group_rates(conf)
     wide = C.stage_wide(summary)
@@ -242,7 +243,7 @@ def audit_rows(source: DataFrame, keys: list[str], spec: AuditSpec, base: str, i
     )
     risk = R.risk_columns(assess).cache()
     grid = spec.grid
-    swept = sweep(scored.withColumnRenamed("p_after", "score"), grid)
+    swept = written(sweep(scored.withColumnRenamed("p_after", "score"), grid), join_path(out, "sweep"))
     best = best_threshold(swept, grid)
     warnings = R.bias_warnings(risk)
     insight = R.insights(risk)
