@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET_BITS = 20
+BUCKET_ROWS = 1000
 DRAW_CHUNK = 1_000_000
 DRAWS_PER_COPY = 10_000
 BROADCAST_CELLS = 100_000
@@ -66,15 +67,16 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``side`` (``train``/``test``) with exact per-label test counts.
 
-    Two passes: bucket counts per label (a small table), then one narrow
-    projection that assigns whole buckets, plus a bounded ranking of the
-    rows of the one boundary bucket per label.
+    Three passes: rows per label, then per label and bucket (a small table, as
+    buckets hold about ``BUCKET_ROWS`` rows), then one narrow projection that
+    assigns whole buckets, plus a bounded ranking of the rows of the one boundary
+    bucket per label. The size of the buckets doesn't change the sides.
     """
     keys = _keys(key)
-    h = seeded_hash(seed, *keys)
-    tagged = df.withColumn("_h", h).withColumn("_b", _bucket(F.col("_h")))
+    per_label = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    bits = min(BUCKET_BITS, max(1, (sum(per_label.values()) // BUCKET_ROWS).bit_length()))
+    tagged = df.withColumn("_h", seeded_hash(seed, *keys)).withColumn("_b", _bucket(F.col("_h"), bits))
     counts = tagged.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    per_label = {r[label]: r["n"] for r in counts.groupBy(label).agg(F.sum("_n").alias("n")).collect()}
     quotas = holdout_quotas(per_label, test_size)
     qmap = F.create_map(*[x for k, q in quotas.items() for x in (F.lit(k), F.lit(q))])
     w = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -27,7 +27,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseMatrix, Vectors
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from equiscope.operators.features import FeatureStats, coded_features, preprocessing_stages
@@ -57,17 +57,24 @@ class FittedModel:
         return float(self.logistic.intercept)
 
 
+def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as one value, column after column, so that later passes don't convert its rows again."""
+    for batch in batches:
+        columns = [c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns]
+        yield pa.RecordBatch.from_pydict({"block": [np.concatenate(columns).tobytes()]})
+
+
 def _task_sums(theta: np.ndarray, numeric: int, sizes: list[int]) -> Callable:
     """Sums over a task's rows at ``theta``, whose last entry is the intercept.
 
     They are the weight, the weight of label 1, the loss, its gradient and its curvature.
     """
 
-    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sums(blocks: Iterable[Row]) -> Iterator[np.ndarray]:
         width = len(theta)
         total = np.zeros(3 + width + width * width)
-        for batch in batches:
-            *coded, y, s = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        for (block,) in blocks:
+            *coded, y, s = np.frombuffer(block).reshape(numeric + len(sizes) + 2, -1)
             x = np.zeros((len(y), width))
             x[:, -1] = 1.0
             for slot, values in enumerate(coded[:numeric]):
@@ -75,14 +82,14 @@ def _task_sums(theta: np.ndarray, numeric: int, sizes: list[int]) -> Callable:
             first = numeric
             for size, places in zip(sizes, coded[numeric:]):
                 known = np.flatnonzero(places < size)
-                x[known, first + places[known]] = 1.0
+                x[known, first + places[known].astype(int)] = 1.0
                 first += size
             z = x @ theta
             p = 0.5 * (1.0 + np.tanh(0.5 * z))
             total[:3] += s.sum(), (s * y).sum(), (s * (np.logaddexp(0.0, z) - y * z)).sum()
             total[3 : 3 + width] += (s * (p - y)) @ x
             total[3 + width :] += (x.T @ (x * (s * p * (1.0 - p))[:, None])).ravel()
-        yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
+        yield total
 
     return sums
 
@@ -98,11 +105,11 @@ def newton_coefficients(rows: DataFrame, stats: FeatureStats, label: str, weight
     width = len(stats.names) + 1
     penalty = np.append(np.ones(width - 1), 0.0)
     theta, step, lowest = np.zeros(width), np.zeros(width), np.inf
-    coded = coded.persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = coded.mapInArrow(_packed, "block binary").rdd.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for _ in range(most):
-            found = coded.mapInArrow(_task_sums(theta, len(stats.numeric), sizes), "sums binary").rdd.treeAggregate(
-                np.zeros(3 + width + width * width), lambda a, r: a + np.frombuffer(r["sums"]), np.add
+            found = blocks.mapPartitions(_task_sums(theta, len(stats.numeric), sizes)).treeAggregate(
+                np.zeros(3 + width + width * width), np.add, np.add
             )
             total, positive, loss = found[:3]
             if not total:
@@ -124,7 +131,7 @@ def newton_coefficients(rows: DataFrame, stats: FeatureStats, label: str, weight
     except np.linalg.LinAlgError:
         return None
     finally:
-        coded.unpersist()
+        blocks.unpersist()
     return None
 
 

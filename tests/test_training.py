@@ -127,3 +127,14 @@ def test_training_takes_few_passes_to_the_optimum(spark, monkeypatch):
     assert 0 < len(passes) <= 10
     assert [c for _, _, c in model.coefficients()] == pytest.approx(w, abs=1e-8)
     assert model.intercept == pytest.approx(b, abs=1e-8)
+
+
+def test_split_counts_few_buckets_for_the_same_sides(spark, monkeypatch):
+    rows = spark.range(5000).selectExpr("id", "int(id % 3 = 0) AS label")
+    widths, bucket = [], MI._bucket
+    monkeypatch.setattr(MI, "_bucket", lambda h, bits=MI.BUCKET_BITS: widths.append(bits) or bucket(h, bits))
+    sides = MI.stratified_split(rows, "id", seed=5)
+    assert max(widths) <= 4
+    hashed = rows.withColumn("h", MI.seeded_hash(5, "id")).toPandas().sort_values(["h", "id"])
+    first = {label: set(part["id"][: round(0.3 * len(part))]) for label, part in hashed.groupby("label")}
+    assert {r["id"] for r in sides.where("side = 'test'").collect()} == first[0] | first[1]
