@@ -69,6 +69,29 @@ def parse_payloads(
     ``id_col``, ``reason`` and ``missing_features`` (in code-point order).
     ``required`` keys must stand in every record of a request.
     """
+    return split_parsed(parsed_payloads(requests, id_col, payload, fields, required), id_col, fields)
+
+
+def split_parsed(
+    parsed: DataFrame, id_col: str = "request_id", fields: T.StructType = RECORD_FIELDS
+) -> tuple[DataFrame, DataFrame]:
+    """The records and the quarantine in the result of :func:`parsed_payloads`."""
+    records = parsed.filter(F.col("_reason").isNull() & F.col("record_index").isNotNull())
+    quarantine = parsed.filter(F.col("_reason").isNotNull())
+    return (
+        records.select(id_col, "record_index", *[f.name for f in fields.fields]),
+        quarantine.select(id_col, F.col("_reason").alias("reason"), F.col("_lacking").alias("missing_features")),
+    )
+
+
+def parsed_payloads(
+    requests: DataFrame,
+    id_col: str = "request_id",
+    payload: str = "payload",
+    fields: T.StructType = RECORD_FIELDS,
+    required: Sequence[str] = (),
+) -> DataFrame:
+    """Records and quarantined requests in one table, for jobs that keep it to write both."""
     p = F.col(payload)  # white space around it doesn't matter to from_json
     # from_json stops after the first value; inside brackets, anything behind it shows.
     alone = F.size(F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<string>", STRICT)) == 1
@@ -95,14 +118,13 @@ def parse_payloads(
     )
     parsed = parsed.withColumn("_reason", reason)
     none = F.array().cast("array<string>")
-    quarantine = parsed.filter(F.col("_reason").isNotNull()).select(
-        id_col, F.col("_reason").alias("reason"),
-        F.when(F.col("_reason") == "missing_feature", F.col("_missing")).otherwise(none).alias("missing_features"),
-    )
-    good = parsed.filter(F.col("_reason").isNull()).select(id_col, F.posexplode("_maps").alias("record_index", "_m"))
-    records = good.select(
-        id_col,
+    # A quarantined request keeps one row, without a record.
+    return parsed.select(
+        id_col, "_reason",
+        F.when(F.col("_reason") == "missing_feature", F.col("_missing")).otherwise(none).alias("_lacking"),
+        F.posexplode_outer(F.when(F.col("_reason").isNull(), F.col("_maps"))).alias("record_index", "_m"),
+    ).select(
+        id_col, "_reason", "_lacking",
         F.col("record_index").cast("int").alias("record_index"),
         *[_typed(F.col("_m")[f.name], f.dataType).alias(f.name) for f in fields.fields],
     )
-    return records, quarantine

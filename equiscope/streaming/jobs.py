@@ -32,7 +32,7 @@ from equiscope.operators.scoring import score_with_bundle
 from equiscope.plans.audits import saved_audit
 from equiscope.plans.common import current
 from equiscope.sources.bundle import load_bundle
-from equiscope.sources.json_records import QUARANTINE, parse_payloads
+from equiscope.sources.json_records import QUARANTINE, parsed_payloads, split_parsed
 from equiscope.sources.tables import LOAN_APPLICATIONS, MODEL_SCORES, SCORE_REQUESTS, conform, table_path
 from equiscope.sources.versioned import commits, working_copy, write_version
 from equiscope.streaming.sink import batch_writer, committed_paths, latest_batch, read_batches
@@ -212,13 +212,22 @@ def run_score_requests(spark: SparkSession, base_dir: str, bundle: str | None =
     out = join_path(stream_dir(spark, base_dir, "score_requests"), "out")
     model, meta = load_bundle(spark, bundle or saved_audit(spark, base_dir))
 
-    def outputs(batch: DataFrame, _batch_id: int) -> dict[str, DataFrame]:
-        records, quarantine = parse_payloads(batch, required=meta["feature_columns"])
-        scored = score_with_bundle(model, meta, records, ["request_id", "record_index"])
-        return {"predictions": scored, "quarantine": quarantine}
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Kept while both outputs are written, so that payloads are parsed once.
+        parsed = parsed_payloads(batch, required=meta["feature_columns"])
+
+        def outputs(_batch: DataFrame, _batch_id: int) -> dict[str, DataFrame]:
+            records, quarantine = split_parsed(parsed.persist())
+            scored = score_with_bundle(model, meta, records, ["request_id", "record_index"])
+            return {"predictions": scored, "quarantine": quarantine}
+
+        try:
+            batch_writer(out, outputs)(batch, batch_id)
+        finally:
+            parsed.unpersist()
 
     stream = read_stream(spark, base_dir, "score_requests", SCORE_REQUESTS, max_files)
-    _run(stream, join_path(stream_dir(spark, base_dir, "score_requests"), "checkpoint"), batch_writer(out, outputs))
+    _run(stream, join_path(stream_dir(spark, base_dir, "score_requests"), "checkpoint"), write)
     return read_batches(spark, out, "predictions", PREDICTIONS)
 
 

@@ -99,3 +99,14 @@ def test_payloads_are_parsed_once(spark):
         plan = found._jdf.queryExecution().optimizedPlan().toString()
         assert "from_json" in plan
         assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
+
+
+def test_stream_keeps_parsed_payloads_for_both_outputs(spark, folder, tmp_path, monkeypatch):
+    shutil.copytree(f"{folder}/score_requests.parquet", tmp_path / "score_requests.parquet")
+    kept, split = [], jobs.split_parsed
+    monkeypatch.setattr(jobs, "split_parsed", lambda parsed: kept.append(parsed) or split(parsed))
+    jobs.run_score_requests(spark, str(tmp_path), audits.saved_audit(spark, folder))
+    assert len(kept) == 1 and not kept[0].storageLevel.useMemory  # released when both are written
+    outputs = split(kept[0].persist())
+    assert all("InMemoryRelation" in o._jdf.queryExecution().withCachedData().toString() for o in outputs)
+    kept[0].unpersist()
