@@ -17,8 +17,9 @@ collected but sums and coefficients.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -64,17 +65,18 @@ def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"block": [np.concatenate(columns).tobytes()]})
 
 
-def _task_sums(theta: np.ndarray, numeric: int, sizes: list[int]) -> Callable:
+def _task_sums(theta: np.ndarray, numeric: int, sizes: list[int], weights: int = 1, which: int = 0) -> Callable:
     """Sums over a task's rows at ``theta``, whose last entry is the intercept.
 
-    They are the weight, the weight of label 1, the loss, its gradient and its curvature.
+    The rows end with their label and ``weights`` weights, of which number ``which`` counts. The sums are the weight, the weight of label 1, the loss, its gradient and its curvature.
     """
 
     def sums(blocks: Iterable[Row]) -> Iterator[np.ndarray]:
         width = len(theta)
         total = np.zeros(3 + width + width * width)
         for (block,) in blocks:
-            *coded, y, s = np.frombuffer(block).reshape(numeric + len(sizes) + 2, -1)
+            columns = np.frombuffer(block).reshape(numeric + len(sizes) + 1 + weights, -1)
+            coded, y, s = columns[: -1 - weights], columns[-1 - weights], columns[which - weights]
             x = np.zeros((len(y), width))
             x[:, -1] = 1.0
             for slot, values in enumerate(coded[:numeric]):
@@ -94,23 +96,36 @@ def _task_sums(theta: np.ndarray, numeric: int, sizes: list[int]) -> Callable:
     return sums
 
 
-def newton_coefficients(rows: DataFrame, stats: FeatureStats, label: str, weight: Column, c: float,
-                        tol: float = TOLERANCE, most: int = 50) -> np.ndarray | None:
-    """The optimal coefficients, the intercept last.
+def newton_coefficients(rows: DataFrame, stats: FeatureStats, label: str, weights: Sequence[Column], c: float,
+                        tol: float = TOLERANCE, most: int = 50) -> list[np.ndarray | None]:
+    """The optimal coefficients under each of ``weights``, the intercept last.
 
-    The last step is the one that promises a relative improvement of at most ``tol``.
-    ``None`` if there is no finite optimum, as with a single label, or ``most`` passes don't reach it.
+    The rows are coded once for all of them. The last step is the one that promises a relative improvement
+    of at most ``tol``. ``None`` if there is no finite optimum, as with a single label, or ``most`` passes
+    don't reach it.
     """
-    coded, sizes = coded_features(stats, rows, F.col(label).cast("double"), weight.cast("double"))
-    width = len(stats.names) + 1
+    coded, sizes = coded_features(stats, rows, F.col(label).cast("double"), *[w.cast("double") for w in weights])
+    blocks = coded.mapInArrow(_packed, "block binary").rdd.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def sums(which: int, theta: np.ndarray) -> np.ndarray:
+        width = len(theta)
+        return blocks.mapPartitions(_task_sums(theta, len(stats.numeric), sizes, len(weights), which)).treeAggregate(
+            np.zeros(3 + width + width * width), np.add, np.add
+        )
+
+    try:
+        return [_newton(partial(sums, i), len(stats.names) + 1, c, tol, most) for i in range(len(weights))]
+    finally:
+        blocks.unpersist()
+
+
+def _newton(sums: Callable, width: int, c: float, tol: float, most: int) -> np.ndarray | None:
+    """The optimum found with the ``sums`` over all rows at any coefficients."""
     penalty = np.append(np.ones(width - 1), 0.0)
     theta, step, lowest = np.zeros(width), np.zeros(width), np.inf
-    blocks = coded.mapInArrow(_packed, "block binary").rdd.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for _ in range(most):
-            found = blocks.mapPartitions(_task_sums(theta, len(stats.numeric), sizes)).treeAggregate(
-                np.zeros(3 + width + width * width), np.add, np.add
-            )
+            found = sums(theta)
             total, positive, loss = found[:3]
             if not total:
                 raise ValueError("no training rows")
@@ -130,8 +145,6 @@ def newton_coefficients(rows: DataFrame, stats: FeatureStats, label: str, weight
                 return theta
     except np.linalg.LinAlgError:
         return None
-    finally:
-        blocks.unpersist()
     return None
 
 
@@ -163,6 +176,32 @@ def train_logistic(
     ``probability_<tag>`` ...), so several models can score one DataFrame.
     ``max_iter`` is that of L-BFGS.
     """
+    return train_each(df, stats, {tag: weight}, label, c, max_iter, tol)[0]
+
+
+def train_each(
+    df: DataFrame,
+    stats: FeatureStats,
+    weights: dict[str, str | None],
+    label: str = "label",
+    c: float = 1.0,
+    max_iter: int = MAX_ITER,
+    tol: float = TOLERANCE,
+) -> list[FittedModel]:
+    """The models of :func:`train_logistic` for several weights of the same rows.
+
+    ``weights`` gives the weight column, or ``None``, by ``tag``. Newton's method reads and codes the rows once for all.
+    """
+    thetas = [None] * len(weights)
+    if len(stats.names) <= NEWTON_SLOTS:
+        columns = [F.col(w) if w else F.lit(1.0) for w in weights.values()]
+        thetas = newton_coefficients(df, stats, label, columns, c, tol)
+    return [_fitted(df, stats, label, w, c, tag, max_iter, tol, theta) for (tag, w), theta in zip(weights.items(), thetas)]
+
+
+def _fitted(df: DataFrame, stats: FeatureStats, label: str, weight: str | None, c: float, tag: str, max_iter: int,
+            tol: float, theta: np.ndarray | None) -> FittedModel:
+    """The model with the coefficients ``theta``, or without them that of L-BFGS."""
     feats = f"features_{tag}"
     lr = LogisticRegression(
         featuresCol=feats,
@@ -178,10 +217,8 @@ def train_logistic(
         family="binomial",
     )
     stages = preprocessing_stages(stats, feats, prefix=f"__{tag}")
-    if len(stats.names) <= NEWTON_SLOTS:
-        theta = newton_coefficients(df, stats, label, F.col(weight) if weight else F.lit(1.0), c, tol)
-        if theta is not None:
-            return FittedModel(stats, PipelineModel([*stages, _with_coefficients(lr, theta, df)]), f"probability_{tag}")
+    if theta is not None:
+        return FittedModel(stats, PipelineModel([*stages, _with_coefficients(lr, theta, df)]), f"probability_{tag}")
     total = df.agg(F.sum(F.col(weight)) if weight else F.count(F.lit(1))).first()[0]
     if not total:
         raise ValueError("no training rows")

@@ -202,16 +202,19 @@ def audit_rows(source: DataFrame, keys: list[str], spec: AuditSpec, base: str, i
     test = split.filter(F.col("side") == "test").drop("side")
 
     stats = FE.fit_statistics(train, prep.numeric, prep.categorical)
-    baseline = MO.train_logistic(train, stats, tag="b")
     if spec.mitigation == "reweighting":
-        mitigated = MO.train_logistic(MI.reweight(train), stats, weight="weight", tag="m")
+        baseline, mitigated = MO.train_each(MI.reweight(train), stats, {"b": None, "m": "weight"})
+        # Both models take the same features, so these are built once.
+        second = mitigated.logistic.copy().setFeaturesCol(baseline.logistic.getFeaturesCol())
     else:
+        baseline = MO.train_logistic(train, stats, tag="b")
         drawn = written(MI.resample(train, prep.keys, seed=int(spec.random_state)), join_path(out, "resampled"))
         mitigated = MO.train_logistic(
             drawn, FE.fit_statistics(drawn, prep.numeric, prep.categorical), tag="m"
         )
+        second = mitigated.pipeline
 
-    both = mitigated.pipeline.transform(baseline.pipeline.transform(test))
+    both = second.transform(baseline.pipeline.transform(test))
     scored = written(
         both.select(
             *prep.keys, "grp", "label",

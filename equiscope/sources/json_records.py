@@ -55,6 +55,16 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
     return text.try_cast(dtype.simpleString())
 
 
+def _once(**columns: Column) -> Column:
+    """``columns`` as generated ones, computed once a row. Others would be parsed anew wherever a later step names them."""
+    return F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))
+
+
+def _wrapped(value: Column) -> tuple[Column, Column]:
+    """A JSON value as the only element of an array, and as the only one of an object."""
+    return F.concat(F.lit("["), value, F.lit("]")), F.concat(F.lit('{"v":'), value, F.lit("}"))
+
+
 def parse_payloads(
     requests: DataFrame,
     id_col: str = "request_id",
@@ -93,24 +103,30 @@ def parsed_payloads(
 ) -> DataFrame:
     """Records and quarantined requests in one table, for jobs that keep it to write both."""
     p = F.col(payload)  # white space around it doesn't matter to from_json
-    # from_json stops after the first value; inside brackets, anything behind it shows.
-    alone = F.size(F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<string>", STRICT)) == 1
-    inside = F.from_json(F.concat(F.lit('{"v":'), p, F.lit("}")), MAP, STRICT).isNotNull()
+    # from_json stops after the first value. What is behind it shows inside brackets, unless it begins
+    # with a closing one; then it shows inside braces.
+    listed, held = _wrapped(p)
     first = F.substring(F.ltrim(p, F.lit(" \t\r\n")), 1, 1)
+    closed = F.from_json(held, "_bad string", STRICT | {"columnNameOfCorruptRecord": "_bad"})["_bad"].isNull()
     # An element that is no object, even a text that looks like one, makes no map.
-    maps = F.when(first == "{", F.array(F.from_json(p, MAP, STRICT))).when(
-        first == "[", F.from_json(p, f"array<{MAP}>", STRICT)
-    )
-    # Generated columns are computed once a row. Others would be parsed anew wherever a later step names them.
-    once = F.inline(F.array(F.struct((alone & inside).alias("_valid"), maps.alias("_maps"))))
-    parsed = requests.select(F.col(id_col), once)
-    records_only = F.coalesce(F.forall("_maps", lambda m: m.isNotNull()), F.lit(False))
-    lacking = [
-        F.when(F.exists("_maps", lambda m: ~F.map_contains_key(m, k)), F.lit(k)) for k in sorted(required)
-    ]
-    parsed = parsed.withColumn("_records", records_only).withColumn(
-        "_missing", F.when(F.col("_records"), F.array_compact(F.array(*lacking))) if lacking else F.lit(None)
+    parsed = requests.select(F.col(id_col), p.alias("_payload"), _once(
+        _object=F.when(first == "{", F.from_json(listed, f"array<{MAP}>", STRICT)),
+        _arrays=F.when(first == "[", F.from_json(listed, f"array<array<{MAP}>>", STRICT)),
+        _closed=closed,
+    ))
+    maps = F.when(F.size("_object") == 1, F.col("_object")).when(F.size("_arrays") == 1, F.element_at("_arrays", 1))
+    parsed = parsed.select(id_col, "_payload", "_closed", maps.alias("_maps")).withColumn(
+        "_records", F.coalesce(F.col("_closed") & F.forall("_maps", lambda m: m.isNotNull()), F.lit(False))
     )
+    # Only a payload that isn't records is parsed again, to tell whether it is valid.
+    listed, held = _wrapped(F.col("_payload"))
+    valid = (F.size(F.from_json(listed, "array<string>", STRICT)) == 1) & F.from_json(held, MAP, STRICT).isNotNull()
+    keys = F.array(*[F.lit(k) for k in sorted(required)])
+    lacking = F.flatten(F.transform("_maps", lambda m: F.array_except(keys, F.map_keys(m))))
+    parsed = parsed.select(id_col, "_maps", "_records", _once(
+        _valid=F.when(F.col("_records"), F.lit(True)).otherwise(valid),
+        _missing=F.when(F.col("_records"), F.sort_array(F.array_distinct(lacking))) if required else F.lit(None),
+    ))
     reason = (
         F.when(~F.coalesce("_valid", F.lit(False)), F.lit("invalid_json"))
         .when(~F.col("_records"), F.lit("not_records"))

@@ -7,8 +7,10 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from equiscope.plans import audits, scoring
+from equiscope.sources import json_records
 from equiscope.sources.bundle import BundleError
 from equiscope.sources.json_records import parse_payloads
 from equiscope.sources.tables import SchemaMismatch
@@ -30,6 +32,8 @@ PAYLOADS = [
     ("null", "not_records", []),
     (json.dumps([PERSON, 3]), "not_records", []),
     (json.dumps([PERSON, SHORT, PERSON]), "missing_feature", ["age", "purpose"]),
+    (json.dumps(PERSON) + "] 1", "invalid_json", []),
+    (json.dumps([PERSON]) + ', "x": 1', "invalid_json", []),
 ]
 
 
@@ -110,3 +114,22 @@ def test_stream_keeps_parsed_payloads_for_both_outputs(spark, folder, tmp_path,
     outputs = split(kept[0].persist())
     assert all("InMemoryRelation" in o._jdf.queryExecution().withCachedData().toString() for o in outputs)
     kept[0].unpersist()
+
+
+def test_valid_records_are_parsed_as_values_once(spark, monkeypatch):
+    """Texts of all values are made for the records alone, and again only to judge a payload without any."""
+    again, wrapped = [], json_records._wrapped
+
+    def watched(value):
+        again.append(value)
+        # Made up for the test: the second reading, if any row needs it, fails.
+        return wrapped(value if len(again) == 1 else F.raise_error(F.lit("parsed again")).cast("string"))
+
+    monkeypatch.setattr(json_records, "_wrapped", watched)
+    requests = spark.createDataFrame(
+        [(i, p) for i, (p, reason, _) in enumerate(PAYLOADS) if reason in (None, "missing_feature")], "request_id long, payload string"
+    )
+    records, quarantine = parse_payloads(requests, required=list(PERSON)[:10])
+    assert records.count() == 3
+    assert [r["missing_features"] for r in quarantine.collect()] == [["age", "purpose"]]
+    assert len(again) == 2

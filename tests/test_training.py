@@ -138,3 +138,17 @@ def test_split_counts_few_buckets_for_the_same_sides(spark, monkeypatch):
     hashed = rows.withColumn("h", MI.seeded_hash(5, "id")).toPandas().sort_values(["h", "id"])
     first = {label: set(part["id"][: round(0.3 * len(part))]) for label, part in hashed.groupby("label")}
     assert {r["id"] for r in sides.where("side = 'test'").collect()} == first[0] | first[1]
+
+
+def test_models_of_the_same_rows_share_their_coding(spark, monkeypatch):
+    rows = spark.range(2000).selectExpr("double(id % 17 - 8) / 5 AS x", "concat('v', id % 3) AS code",
+                                        "int(id * id % 17 + id % 3 > 9) AS label", "double(id % 4) AS s")
+    stats = training.FE.fit_statistics(rows, ["x"], ["code"])
+    alone = [training.MO.train_logistic(rows, stats, weight=w) for w in (None, "s")]
+    coded, code = [], training.MO.coded_features
+    monkeypatch.setattr(training.MO, "coded_features", lambda *a: coded.append(1) or code(*a))
+    both = training.MO.train_each(rows, stats, {"b": None, "m": "s"})
+    assert len(coded) == 1
+    for one, other in zip(both, alone):
+        assert [*one.logistic.coefficients, one.intercept] == pytest.approx([*other.logistic.coefficients, other.intercept], abs=1e-9)
+    assert abs(both[0].intercept - both[1].intercept) > 1e-3
