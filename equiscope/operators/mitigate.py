@@ -154,9 +154,14 @@ def reweight(df: DataFrame, grp: str = "grp", label: str = "label") -> DataFrame
     return df.join(_small(weights), [grp, label])
 
 
-def _ranked(df: DataFrame, keys: list[str], grp: str, label: str, seed: int) -> DataFrame:
-    """Add each row's ``_rank`` in its cell's hash order, from 0, and the cell's size ``_size``."""
-    tagged = df.withColumn("_h", seeded_hash(seed, *keys)).withColumn("_b", _bucket(F.col("_h")))
+def _ranked(df: DataFrame, rows: int, keys: list[str], grp: str, label: str, seed: int) -> DataFrame:
+    """Add each row's ``_rank`` in its cell's hash order, from 0, and the cell's size ``_size``.
+
+    ``rows`` is the number of rows, which sets the number of buckets. The hash is computed
+    again after the shuffle instead of being sent along, since it doesn't compress.
+    """
+    bits = min(BUCKET_BITS, max(1, (rows // BUCKET_ROWS).bit_length()))
+    tagged = df.withColumn("_b", _bucket(seeded_hash(seed, *keys), bits))
     bucket_counts = tagged.groupBy(grp, label, "_b").agg(F.count(F.lit(1)).alias("_bn"))
     cell_w = Window.partitionBy(grp, label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = bucket_counts.withColumn("_off", F.coalesce(F.sum("_bn").over(cell_w), F.lit(0))).withColumn(
@@ -165,6 +170,7 @@ def _ranked(df: DataFrame, keys: list[str], grp: str, label: str, seed: int) ->
     within = Window.partitionBy(grp, label, "_b").orderBy("_h", *keys)
     return (
         tagged.join(offsets.select(grp, label, "_b", "_off", "_size"), [grp, label, "_b"])
+        .withColumn("_h", seeded_hash(seed, *keys))
         .withColumn("_rank", F.col("_off") + F.row_number().over(within) - 1)
         .drop("_h", "_b", "_off")
     )
@@ -204,14 +210,15 @@ def resample(
     Draw ``d`` of a cell takes the row of rank ``pmod(xxhash64(seed, grp,
     label, d), n_c)`` in the cell's hash order. Ranks come from the
     two-level bucket ranking; draws are generated in chunks spread over
-    tasks and matched to rows by an equi-join on (group, label, rank, copy).
+    tasks and matched to rows by an equi-join on (group, label, slot).
     Both sides are shuffled for it: Spark takes the draws for as small as the
     cell table that they are generated from, and would broadcast them all.
     Rows of small cells are drawn very often, so each gets copies that share
-    its draws, about ``DRAWS_PER_COPY`` a copy.
+    its draws, about ``DRAWS_PER_COPY`` a copy. A slot numbers the copies of
+    a cell's rows in the order of their ranks.
     """
     cells = cell_sizes(df, grp, label)
-    k, m = cells.agg(F.count(F.lit(1)), F.max("n_c")).first()
+    k, m, n = cells.agg(F.count(F.lit(1)), F.max("n_c"), F.sum("n_c")).first()
     if m is None:
         return df.withColumn("draw", F.lit(None).cast("long")).limit(0)
 
@@ -219,12 +226,18 @@ def resample(
         return F.ceil(F.lit(m) / (cell_size * DRAWS_PER_COPY))
 
     ranked = (
-        _ranked(df, _keys(key), grp, label, seed)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), copies(F.col("_size")) - 1)))
-        .drop("_size")
+        _ranked(df, n, _keys(key), grp, label, seed)
+        .withColumn("_copies", copies(F.col("_size")))
+        .withColumn("_slot", F.explode(F.sequence(F.expr("_rank * _copies"), F.expr("(_rank + 1) * _copies - 1"))))
+        .drop("_rank", "_size", "_copies")
+    )
+    draws = (
+        _draws(cells, k, m, grp, label, seed)
+        .withColumn("_copies", copies(F.col("n_c")))
+        .withColumn("_slot", F.expr("_rank * _copies + draw % _copies"))
+        .drop("_rank", "n_c", "_copies")
     )
-    draws = _draws(cells, k, m, grp, label, seed).withColumn("_copy", F.pmod("draw", copies(F.col("n_c")))).drop("n_c")
-    return draws.join(ranked.hint("merge"), [grp, label, "_rank", "_copy"]).drop("_rank", "_copy")
+    return draws.join(ranked.hint("merge"), [grp, label, "_slot"]).drop("_slot")
 
 
 def resample_counts(
@@ -236,11 +249,11 @@ def resample_counts(
     rows are joined, written and read than there are in ``df``.
     """
     cells = cell_sizes(df, grp, label)
-    k, m = cells.agg(F.count(F.lit(1)), F.max("n_c")).first()
+    k, m, n = cells.agg(F.count(F.lit(1)), F.max("n_c"), F.sum("n_c")).first()
     if m is None:
         return df.withColumn("_times", F.lit(None).cast("long")).limit(0)
     times = _draws(cells, k, m, grp, label, seed).groupBy(grp, label, "_rank").agg(F.count(F.lit(1)).alias("_times"))
-    ranked = _ranked(df, _keys(key), grp, label, seed).drop("_size")
+    ranked = _ranked(df, n, _keys(key), grp, label, seed).drop("_size")
     return times.join(ranked.hint("merge"), [grp, label, "_rank"]).drop("_rank")
 
 

@@ -140,6 +140,24 @@ def test_split_counts_few_buckets_for_the_same_sides(spark, monkeypatch):
     assert {r["id"] for r in sides.where("side = 'test'").collect()} == first[0] | first[1]
 
 
+def test_resampling_counts_few_buckets_for_the_same_draws(spark, monkeypatch):
+    """Also with repeated ids, rows without a group and a cell of one row."""
+    rows = spark.range(5000).selectExpr(
+        "id - id % 2 * int(id < 100) AS id", "CASE WHEN id = 7 THEN 'one' WHEN id % 50 > 0 THEN 'b' END AS grp", "1 AS label"
+    )
+    monkeypatch.setattr(MI, "DRAWS_PER_COPY", 300)
+    widths, bucket = [], MI._bucket
+    monkeypatch.setattr(MI, "_bucket", lambda h, bits=MI.BUCKET_BITS: widths.append(bits) or bucket(h, bits))
+    drawn = {(r["grp"], r["draw"]): r["id"] for r in MI.resample(rows, "id", seed=5).collect()}
+    assert max(widths) <= 4
+    hashed = rows.withColumn("h", MI.seeded_hash(5, "id")).toPandas().sort_values(["h", "id"])
+    cells = {g: part["id"].tolist() for g, part in hashed.groupby("grp")}
+    assert len(cells["b"]) == 4899 and len(cells["one"]) == 1
+    draws = spark.range(4899).selectExpr("id AS draw", "explode(array('b', 'one')) AS grp", "1 AS label")
+    hashes = draws.withColumn("h", MI.seeded_hash(5, "grp", "label", "draw")).collect()
+    assert drawn == {(r["grp"], r["draw"]): cells[r["grp"]][r["h"] % len(cells[r["grp"]])] for r in hashes}
+
+
 def test_models_of_the_same_rows_share_their_coding(spark, monkeypatch):
     rows = spark.range(2000).selectExpr("double(id % 17 - 8) / 5 AS x", "concat('v', id % 3) AS code",
                                         "int(id * id % 17 + id % 3 > 9) AS label", "double(id % 4) AS s")
