op10_toxicity: look up features only for words that can have one

Symptom: scoring and fitting the toxicity model spend most of their CPU time in Python, 80 of 96 seconds on 0.1 GB of documents and labels.
Evidence: timed alone on slices of 1 MB, about 0.4 of 0.55 seconds went into making and looking up four possible features for each different word, though few words have any.
Fix: all features of a word begin with its first four letters, so words without a feature that begins like them are skipped. Severities stay the same.
Effect: at 0.6 GB of input CPU 689 -> 585 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 33 -> 28 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 3961 -> 2781 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 18.21 -> 18.21 GB, longest task 82 -> 56 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 362 -> 342 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -79,8 +79,12 @@ def telling_features(counts: DataFrame, clean: int, toxic: int) -> list[str]:
 
 
 def telling_counts(texts: list[bytes], index: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse (text, feature, value) of some texts, and each text's number of tell-tale words."""
-    words = [WORDS.findall(t.decode().lower()) for t in texts]
+    """Sparse (text, feature, value) of some texts, and each text's number of tell-tale words.
+
+    All features of a word begin as it does, so most words are ruled out by their first letters.
+    """
+    openings = {f[: STEMS[0]] for f in index}
+    words = [[w for w in WORDS.findall(t.decode().lower()) if w[: STEMS[0]] in openings] for t in texts]
     owner = np.repeat(np.arange(len(texts)), [len(w) for w in words])
     coded = pa.array(list(chain.from_iterable(words)), pa.string()).dictionary_encode()
     found = [[index[f] for f in features_of(w) if f in index] for w in coded.dictionary.to_pylist()]

@@ -174,6 +174,19 @@ def test_quality_rules(spark, docs, rows, none):
     assert none.select(quality.rules_for(none, labels)).count() == 0
 
 
+def test_toxicity_looks_up_only_words_that_can_have_features(monkeypatch):
+    index = {"vile": 0, "vile*": 1, "öde": 2, "rotte*": 3, "rotten": 4}
+    texts = ["", "Vile rotten plain words", "villain ode ROTTER ÖDE vileness, vile vile!"]
+    seen, features_of = [], toxicity.features_of
+    monkeypatch.setattr(toxicity, "features_of", lambda word: seen.append(word) or features_of(word))
+    text, feature, value, words = toxicity.telling_counts([t.encode() for t in texts], index)
+    assert set(seen) == {"vile", "rotten", "rotter", "öde", "vileness"}
+    times = {(1, 0): 1, (1, 1): 1, (1, 3): 1, (1, 4): 1, (2, 0): 2, (2, 1): 3, (2, 2): 1, (2, 3): 1}
+    assert dict(zip(zip(text.tolist(), feature.tolist()), np.expm1(value).round().tolist())) == times
+    assert words.tolist() == [0, 2, 5]
+    assert [len(found) for found in toxicity.telling_counts([b"", b"plain"], {})] == [0, 0, 0, 2]
+
+
 def test_toxicity_on_held_out_texts(spark, none):
     # Made-up insults among made-up words.
     draw = random.Random(1)
